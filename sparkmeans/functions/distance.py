@@ -35,8 +35,8 @@ Centers = Sequence[tuple[int, Sequence[float]]]
 def distance_expr(features: Sequence[Column], center: Sequence[float], metric: str = "sum_diff") -> Column:
     """Distance from the row's features to one literal centroid."""
     _check_metric(metric)
-    if len(center) != len(features):
-        raise ValueError(f"centroid of length {len(center)} for {len(features)} features")
+    if not usable(center, len(features)):
+        return F.lit(None).cast("double")
     terms = [F.lit(float(c)) - x for c, x in zip(center, features)]
     if metric == "sum_diff":
         total = terms[0]
@@ -55,10 +55,17 @@ def nearest_expr(
     metric: str = "sum_diff",
     ties: str = "lowest",
 ) -> Column:
-    """Struct ``(distance DOUBLE, cluster_id INT)`` of the nearest centroid; NULL for no centroids."""
+    """Struct ``(distance DOUBLE, cluster_id INT)`` of the nearest centroid; NULL for no centroids.
+
+    Centroids may share an id (a damaged store); the nearest row's id is returned either way.
+    """
     _check_metric(metric)
     if ties not in ("lowest", "highest"):
         raise ValueError("ties must be 'lowest' or 'highest'")
+    if not centers:
+        return F.lit(None).cast("struct<distance:double,cluster_id:int>")
+    d = len(features)
+    centers = [(cid, list(c)[:d]) for cid, c in centers if usable(c, d)]
     if not centers:
         return F.lit(None).cast("struct<distance:double,cluster_id:int>")
     sign = 1 if ties == "lowest" else -1
@@ -112,6 +119,15 @@ def _nearest_by_scan(features: Sequence[Column], centers: Centers, metric: str,
     return F.array_min(F.transform(model, lambda m: F.struct(dist(m).alias("distance"), m["key"].alias("key"))))
 
 
+def usable(center: Sequence[float], dim: int) -> bool:
+    """A stored centroid can score ``dim`` features when its first ``dim`` coordinates exist.
+
+    Extra coordinates are ignored; a centroid with missing coordinates has no distance (NULL)
+    and can never be the nearest.
+    """
+    return len(center) >= dim and all(v is not None for v in list(center)[:dim])
+
+
 def _check_metric(metric: str) -> None:
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")

@@ -27,7 +27,7 @@ POPULATION = [4]
 COORDINATES = [5, 6]
 PROFILE_DIM = 8
 
-READ_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+READ_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def lines(spark: SparkSession, tables_dir: str, name: str = READINGS) -> DataFrame:
@@ -38,8 +38,9 @@ def models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MODELS)
 
 
-def centers_of(spark: SparkSession, tables_dir: str, model_id: str):
-    return load_centers(models(spark, tables_dir), model_id)
+def centers_of(spark: SparkSession, tables_dir: str, model_id: str, dim: int | None = None):
+    """Distinct stored rows of a model; ``dim=1`` reads a 1D model's value as ``center[0]``."""
+    return load_centers(models(spark, tables_dir), model_id, dim)
 
 
 def input_path(tables_dir: str, name: str) -> str:

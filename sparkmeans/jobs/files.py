@@ -16,10 +16,11 @@ from sparkmeans.plans.labelled_files import (
     write_text,
 )
 from sparkmeans.session import job_output
+from sparkmeans.jobs.sqltext import model_cte as _model, nearest_cte as _nearest, points_cte as _points
 
 
 def _cluster(spark: SparkSession, tables_dir: str, table: str, positions, k: int, name: str) -> DataFrame:
-    out = job_output(spark, name) + "/labeled"
+    out = job_output(spark, name, tables_dir) + "/labeled"
     _, labelled = cluster_lines(spark, lines(spark, tables_dir, table), positions, k, out,
                                 input_path=input_path(tables_dir, table))
     return labelled
@@ -63,7 +64,21 @@ def write_labeled_lines(spark: SparkSession, lines_df: DataFrame, positions, cen
 
 def write_labeled_lines_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label reading lines on temperature with temp_k4_v1 and write them ordered by cluster."""
-    target = job_output(spark, "write_labeled_lines_1d") + "/labeled"
+    target = job_output(spark, "write_labeled_lines_1d", tables_dir) + "/labeled"
     return write_labeled_lines(spark, lines(spark, tables_dir), TEMPERATURE,
-                               centers_of(spark, tables_dir, "temp_k4_v1"), target,
+                               centers_of(spark, tables_dir, "temp_k4_v1", 1), target,
                                input_path(tables_dir, READINGS))
+
+
+# ----------------------------------------------------------------------------- DuckDB restatements
+
+ORDERED_TEMPERATURE_LABELS_SQL = f"""
+WITH {_points([2])}, {_model("temp_k4_v1")}, {_nearest("p", "m", 1)}
+SELECT file_name, byte_offset, cluster_id, line || ',' || cluster_id AS labeled_line,
+       row_number() OVER (ORDER BY cluster_id, file_name, byte_offset) AS position
+FROM n
+"""
+
+SQL = {
+    "write_labeled_lines_1d": ORDERED_TEMPERATURE_LABELS_SQL,
+}

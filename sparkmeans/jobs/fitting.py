@@ -31,6 +31,7 @@ from sparkmeans.plans.fit import (
 from sparkmeans.session import job_output
 from sparkmeans.sources.models import centers_frame, save_model
 from sparkmeans.sources.tables import read_table
+from sparkmeans.jobs.sqltext import points_cte as _points, valid_vector as _valid_vector
 
 MAX_ROUNDS = 300
 
@@ -190,8 +191,8 @@ def resume_fit_from_model_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaced by the final one at the end.
     """
     df, names = weather_points(spark, tables_dir)
-    start = centers_of(spark, tables_dir, "weather3_k5_v1")
-    store = job_output(spark, "resume_fit_from_model_nd") + "/models"
+    start = centers_of(spark, tables_dir, "weather3_k5_v1", 3)
+    store = job_output(spark, "resume_fit_from_model_nd", tables_dir) + "/models"
     model_id = "weather3_k5_resumed"
 
     def keep(step) -> None:
@@ -286,3 +287,34 @@ def kmeans_standard_random_init(spark: SparkSession, tables_dir: str) -> DataFra
         for i, c in enumerate(model.clusterCenters())
     ]
     return spark.createDataFrame(rows, "cluster_id int, center array<double>, size long, rounds int, cost double")
+
+
+# ----------------------------------------------------------------------------- DuckDB restatements
+
+def _seed_sql(positions: list[int], k: int) -> str:
+    xs = ", ".join(f"x{i + 1}" for i in range(len(positions)))
+    return f"""
+WITH {_points(positions)},
+firsts AS (SELECT {xs}, min((file_name, byte_offset)) AS first FROM p GROUP BY {xs})
+SELECT CAST(row_number() OVER (ORDER BY first) - 1 AS INTEGER) AS cluster_id, [{xs}] AS center,
+       first[1] AS first_file_name, first[2] AS first_byte_offset
+FROM firsts ORDER BY first LIMIT {k}
+"""
+
+
+FIRST_4_TEMPERATURES_SQL = _seed_sql([2], 4)
+FIRST_5_WEATHER_VECTORS_SQL = _seed_sql([2, 3, 4], 5)
+
+FIRST_8_PROFILE_VECTORS_SQL = f"""
+WITH v AS (SELECT profile_id, list_transform(features, lambda x: x + CAST(0 AS DOUBLE)) AS f FROM profile_vectors
+           WHERE {_valid_vector("features", 8)}),
+firsts AS (SELECT f, min(profile_id) AS first FROM v GROUP BY f)
+SELECT CAST(row_number() OVER (ORDER BY first) - 1 AS INTEGER) AS cluster_id, f AS center, first AS first_profile_id
+FROM firsts ORDER BY first LIMIT 8
+"""
+
+SQL = {
+    "seed_first_k_1d": FIRST_4_TEMPERATURES_SQL,
+    "seed_first_k_nd": FIRST_5_WEATHER_VECTORS_SQL,
+    "seed_first_k_vectors": FIRST_8_PROFILE_VECTORS_SQL,
+}

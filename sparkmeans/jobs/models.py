@@ -101,9 +101,33 @@ def save_model_replacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     modified); the save then overwrites only the ``temp_k4_v2`` partition with dynamic partition
     overwrite, which Spark commits as one swap.  The whole store is returned.
     """
-    store_path = job_output(spark, "save_model_replacing") + "/model_store"
+    store_path = job_output(spark, "save_model_replacing", tables_dir) + "/model_store"
     write_store_partitions(models(spark, tables_dir), store_path)
     df, names = valid_line_points(lines(spark, tables_dir), TEMPERATURE)
     model = fit_lines_1d(df, names, 4)
     save_model(spark, store_path, "temp_k4_v2", model.centers, datetime.now(timezone.utc))
     return read_store(spark, store_path)
+
+
+# ----------------------------------------------------------------------------- DuckDB restatements
+
+MODEL_CHECKS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM centroid_models),
+r AS (SELECT *, len(center) AS n,
+             (len(center) = 0 OR len(list_filter(center, lambda v: v IS NULL OR NOT isfinite(v))) > 0) AS bad FROM rows),
+c AS (SELECT model_id, cluster_id, count(DISTINCT center) AS centers FROM r GROUP BY 1, 2),
+m AS (SELECT model_id, count(DISTINCT cluster_id) AS clusters, count(DISTINCT n) AS lengths, min(n) AS n,
+             bool_or(bad) AS bad, max(saved_at) AS saved_at FROM r GROUP BY 1),
+p AS (SELECT m.*, list_sort(list_filter([CASE WHEN lengths > 1 THEN 'mixed_length' END,
+                                         CASE WHEN bad THEN 'non_finite' END,
+                                         CASE WHEN (SELECT max(centers) FROM c WHERE c.model_id = m.model_id) > 1
+                                              THEN 'repeated_cluster_id' END], lambda x: x IS NOT NULL)) AS problems
+      FROM m)
+SELECT model_id, CAST(clusters AS INTEGER) AS clusters, CAST(CASE WHEN lengths = 1 THEN n END AS INTEGER) AS dim,
+       problems, len(problems) = 0 AS valid, saved_at
+FROM p
+"""
+
+SQL = {
+    "validate_stored_models": MODEL_CHECKS_SQL,
+}

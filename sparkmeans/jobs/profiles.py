@@ -12,12 +12,13 @@ from sparkmeans.plans.fit import fit, label, materialize
 from sparkmeans.session import job_output
 from sparkmeans.sources.models import save_model
 from sparkmeans.sources.tables import read_table
+from sparkmeans.jobs.sqltext import sum_diff as _sum_diff, valid_vector as _valid_vector
 
 
 def label_profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid feature vector with its profile_k8_v1 cluster under the nD distance."""
     df, names = valid_array_points(read_table(spark, tables_dir, PROFILES), "features", PROFILE_DIM)
-    centers = centers_of(spark, tables_dir, "profile_k8_v1")
+    centers = centers_of(spark, tables_dir, "profile_k8_v1", 8)
     return assign_nearest(df, names, centers).select("profile_id", "station_id", "cluster_id")
 
 
@@ -29,7 +30,7 @@ def cluster_profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df, names = valid_array_points(read_table(spark, tables_dir, PROFILES), "features", PROFILE_DIM)
     model = fit(df, names, 8, ["profile_id"], train_ties="lowest")
-    out = job_output(spark, "cluster_profile_vectors")
+    out = job_output(spark, "cluster_profile_vectors", tables_dir)
     save_model(spark, out + "/models", "profile_k8", model.centers)
     labelled = label(df.select("profile_id", *names), names, model).select("profile_id", "cluster_id")
     labelled.write.mode("overwrite").parquet(out + "/labels")
@@ -93,6 +94,29 @@ def upsert_current_profiles(spark: SparkSession, updates: DataFrame, table_path:
 def merge_recomputed_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current profile per station and window, upserted into the current-profiles table."""
     rows = read_table(spark, tables_dir, PROFILES)
-    table = job_output(spark, "merge_recomputed_profiles") + "/current_profiles"
+    table = job_output(spark, "merge_recomputed_profiles", tables_dir) + "/current_profiles"
     current = upsert_current_profiles(spark, rows, table)
     return current.select("station_id", "window_start", "profile_id", "computed_at", "features", "versions")
+
+
+# ----------------------------------------------------------------------------- DuckDB restatements
+
+PROFILE_LABELS_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER () AS rid FROM profile_vectors WHERE {_valid_vector("features", 8)}),
+m AS (SELECT DISTINCT cluster_id, center FROM centroid_models WHERE model_id = 'profile_k8_v1'),
+d AS (SELECT v.*, m.cluster_id, {_sum_diff("m.center", [f"v.features[{i}]" for i in range(1, 9)])} AS dist FROM v, m)
+SELECT profile_id, station_id, cluster_id FROM d
+QUALIFY row_number() OVER (PARTITION BY rid ORDER BY dist, cluster_id) = 1
+"""
+
+CURRENT_PROFILES_SQL = """
+SELECT station_id, window_start, arg_max(profile_id, (computed_at, profile_id)) AS profile_id,
+       max(computed_at) AS computed_at, arg_max(features, (computed_at, profile_id)) AS features,
+       count(*) AS versions
+FROM profile_vectors GROUP BY station_id, window_start
+"""
+
+SQL = {
+    "label_profile_vectors": PROFILE_LABELS_SQL,
+    "merge_recomputed_profiles": CURRENT_PROFILES_SQL,
+}

@@ -15,6 +15,7 @@ from sparkmeans.operators.features import (
     vector_of,
 )
 from sparkmeans.session import job_output
+from sparkmeans.jobs.sqltext import fld as _fld, num as _num, points_cte as _points, read_at as _read_at, station as _station
 from sparkmeans.sources.lines import scan_lines
 
 BOM = "\ufeff"  # byte-order mark that may start a file
@@ -60,7 +61,7 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = rejected_lines(lines(spark, tables_dir), WEATHER).select(
         "file_name", "byte_offset", "line", "field_index", "reason"
     )
-    target = job_output(spark, "quarantine_invalid_lines") + "/quarantine"
+    target = job_output(spark, "quarantine_invalid_lines", tables_dir) + "/quarantine"
     rejected.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -87,7 +88,7 @@ def typed_readings(df: DataFrame) -> DataFrame:
 
 def parse_readings_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings table, written (replacing the previous one) and read back."""
-    target = job_output(spark, "parse_readings_typed") + "/readings"
+    target = job_output(spark, "parse_readings_typed", tables_dir) + "/readings"
     typed_readings(lines(spark, tables_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -206,3 +207,109 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     q = df.agg(F.percentile_approx(names[0], QUANTILES, 10000).alias("values"))
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"), F.col("values").alias("value"))
     return q.select(F.inline(pairs)).select(F.col("p").cast("double"), F.col("value").cast("double"))
+
+
+# ----------------------------------------------------------------------------- DuckDB restatements
+
+SPLIT_READING_LINES_SQL = """
+SELECT file_name, byte_offset, line, string_split(line, ',') AS fields, len(string_split(line, ',')) AS n_fields
+FROM reading_lines
+"""
+
+TEMPERATURE_FIELD_SQL = f"SELECT file_name, byte_offset, {_num(_fld(2))} AS x FROM reading_lines"
+
+WEATHER_VECTOR_SQL = f"""
+WITH v AS (SELECT file_name, byte_offset, {_num(_fld(2))} a, {_num(_fld(3))} b, {_num(_fld(4))} c FROM reading_lines)
+SELECT file_name, byte_offset,
+       CASE WHEN a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL THEN [a, b, c] END AS x
+FROM v
+"""
+
+VALID_TEMPERATURE_LINES_SQL = f"WITH {_points([2])} SELECT file_name, byte_offset, line, x1 AS x FROM p"
+
+VALID_WEATHER_LINES_SQL = f"WITH {_points([2, 3, 4])} SELECT file_name, byte_offset, line, [x1, x2, x3] AS x FROM p"
+
+
+def _reason(expr: str) -> str:
+    t = f"trim({expr})"
+    return (
+        f"CASE WHEN {expr} IS NULL THEN 'missing' WHEN {t} = '' THEN 'empty' "
+        f"WHEN regexp_full_match(lower({t}), 'nan|[+-]?inf|[+-]?infinity') THEN 'not_finite' "
+        f"WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND NOT isfinite(TRY_CAST({t} AS DOUBLE)) THEN 'not_finite' "
+        f"WHEN NOT regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN 'not_numeric' END"
+    )
+
+
+REJECTED_WEATHER_LINES_SQL = f"""
+WITH r AS (SELECT file_name, byte_offset, line,
+                  {_reason(_fld(2))} AS r2, {_reason(_fld(3))} AS r3, {_reason(_fld(4))} AS r4 FROM reading_lines)
+SELECT file_name, byte_offset, line,
+       CASE WHEN r2 IS NOT NULL THEN 2 WHEN r3 IS NOT NULL THEN 3 ELSE 4 END AS field_index,
+       coalesce(r2, r3, r4) AS reason
+FROM r WHERE coalesce(r2, r3, r4) IS NOT NULL
+"""
+
+TYPED_READINGS_SQL = f"""
+SELECT file_name, byte_offset,
+       CASE WHEN {_station()} <> '' THEN {_station()} END AS station_id,
+       {_read_at()} AS read_at,
+       {_num(_fld(2))} AS temp_c, {_num(_fld(3))} AS humidity_pct, {_num(_fld(4))} AS pressure_hpa,
+       {_num(_fld(5))} AS wind_ms, {_num(_fld(6))} AS pm25_ugm3, {_num(_fld(7))} AS battery_v,
+       CASE WHEN len(string_split(line, ',')) > 8 THEN array_to_string(string_split(line, ',')[9:], ',') END AS note,
+       arrived_at
+FROM reading_lines
+WHERE line <> '' AND trim(regexp_replace({_fld(0)}, '^' || chr(65279), '')) <> 'station_id'
+"""
+
+FIELD_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT {p} AS field_index, count(*) FILTER (WHERE len(string_split(line, ',')) > {p}) AS present,
+       count({_num(_fld(p))}) AS valid, min({_num(_fld(p))}) AS min_value, max({_num(_fld(p))}) AS max_value,
+       avg({_num(_fld(p))}) AS mean_value FROM reading_lines"""
+    for p in range(2, 8)
+)
+
+FILE_QUALITY_SQL = f"""
+WITH v AS (SELECT file_name, arrived_at,
+                  ({_num(_fld(2))} IS NOT NULL AND {_num(_fld(3))} IS NOT NULL AND {_num(_fld(4))} IS NOT NULL) AS ok
+           FROM reading_lines)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS valid_lines,
+       count(*) FILTER (WHERE NOT ok) AS invalid_lines, max(arrived_at) AS arrived_at
+FROM v GROUP BY file_name
+"""
+
+REPEATED_LINE_TEXTS_SQL = f"""
+SELECT line, count(*) AS rows, count(DISTINCT file_name) AS files,
+       count(DISTINCT (file_name, byte_offset)) AS positions
+FROM reading_lines
+WHERE line <> '' AND trim(regexp_replace({_fld(0)}, '^' || chr(65279), '')) <> 'station_id'
+GROUP BY line HAVING count(*) >= 2
+"""
+
+LATE_LINES_SQL = f"""
+WITH t AS (SELECT file_name, byte_offset, {_station()} AS station_id, {_read_at()} AS read_at,
+                  CAST(arrived_at AS TIMESTAMP) AS arrived_at FROM reading_lines)
+SELECT file_name, byte_offset, station_id, read_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(read_at)) / 3600000000.0 AS delay_hours
+FROM t WHERE read_at IS NOT NULL AND (epoch_us(arrived_at) - epoch_us(read_at)) / 3600000000.0 > 48
+"""
+
+DISTINCT_WEATHER_POINTS_SQL = f"""
+WITH {_points([2, 3, 4])}
+SELECT count(*) AS valid_rows, (SELECT count(*) FROM (SELECT DISTINCT x1, x2, x3 FROM p)) AS distinct_points FROM p
+"""
+
+SQL = {
+    "scan_reading_lines": SPLIT_READING_LINES_SQL,
+    "parse_temperature_feature": TEMPERATURE_FIELD_SQL,
+    "parse_weather_vector": WEATHER_VECTOR_SQL,
+    "valid_points_1d": VALID_TEMPERATURE_LINES_SQL,
+    "valid_points_nd": VALID_WEATHER_LINES_SQL,
+    "quarantine_invalid_lines": REJECTED_WEATHER_LINES_SQL,
+    "parse_readings_typed": TYPED_READINGS_SQL,
+    "feature_summary_by_field": FIELD_PROFILE_SQL,
+    "file_quality_report": FILE_QUALITY_SQL,
+    "repeated_lines_report": REPEATED_LINE_TEXTS_SQL,
+    "late_reading_lines": LATE_LINES_SQL,
+    "distinct_points_count": DISTINCT_WEATHER_POINTS_SQL,
+}

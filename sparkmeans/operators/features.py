@@ -79,7 +79,7 @@ def valid_array_points(df: DataFrame, column: str, dim: int, prefix: str = "x")
 # Reason codes for rejected fields, in the order they are tested.
 REASONS = ("missing", "empty", "not_finite", "not_numeric")
 
-_NOT_FINITE_WORDS = r"^(?i)(nan|[+-]?inf|[+-]?infinity)$"
+_NOT_FINITE_WORDS = r"^(?i)(nan|[+-]?inf|[+-]?infinity)\z"
 
 
 def field_reason(text: Column) -> Column:

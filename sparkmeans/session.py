@@ -8,6 +8,7 @@ is set, else under the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -58,9 +59,16 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/sparkmeans-output"
 
 
-def job_output(spark: SparkSession, name: str) -> str:
-    """Stable output folder for a named job, so that reruns replace the previous output."""
-    return f"{output_root(spark)}/{name}"
+def job_output(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable output folder of a named job over one input folder.
+
+    Reruns over the same input replace (or merge into) the same output; runs over different
+    input folders get different outputs, told apart by a short digest of the input path.
+    """
+    if source is None:
+        return f"{output_root(spark)}/{name}"
+    digest = hashlib.sha1(_norm(source).encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{digest}"
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

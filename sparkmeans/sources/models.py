@@ -41,20 +41,31 @@ def model_rows(store: DataFrame, model_id: str) -> DataFrame:
     )
 
 
-def load_centers(store: DataFrame, model_id: str) -> Centers:
-    """The centroids of one stored model as ``[(cluster_id, [coords...]), ...]`` by id.
-
-    Raises ``ValueError`` when the model is missing, too large to inline, or unusable for
-    scoring (a cluster id with two centers, mixed lengths, or a non-finite coordinate).
+def load_centers(store: DataFrame, model_id: str, dim: int | None = None) -> Centers:
+    """The distinct stored rows of one model as ``[(cluster_id, [coords...]), ...]`` by id.
+
+    With ``dim`` only the first ``dim`` coordinates are kept (a 1D model's value is
+    ``center[0]``) and rows that become equal count once.  Rows are returned as stored, even
+    when a cluster id repeats with another center; use :func:`check_centers` (or the model
+    validation job) to refuse such a model.  Raises ``ValueError`` when the model is missing
+    or has more than ``MAX_CENTERS`` rows, which would be too large to inline.
     """
     rows = model_rows(store, model_id).limit(MAX_CENTERS + 1).collect()
     if not rows:
         raise ValueError(f"model {model_id!r} not found")
     if len(rows) > MAX_CENTERS:
         raise ValueError(f"model {model_id!r} has more than {MAX_CENTERS} centroids")
-    centers = sorted((int(r["cluster_id"]), [float(v) for v in r["center"]]) for r in rows)
-    check_centers(centers, model_id)
-    return centers
+    seen = set()
+    centers = []
+    for r in rows:
+        coords = [None if v is None else float(v) for v in r["center"]]
+        if dim is not None:
+            coords = coords[:dim]
+        key = (int(r["cluster_id"]), tuple("nan" if v != v else v for v in coords))
+        if key not in seen:
+            seen.add(key)
+            centers.append((int(r["cluster_id"]), coords))
+    return sorted(centers, key=lambda ic: (ic[0], [(-1e308 if v is None else v) for v in ic[1]]))
 
 
 def check_centers(centers: Centers, name: str = "model") -> int:
