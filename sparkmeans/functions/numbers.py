@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Plain decimal number: sign, digits, optional point and fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The same, with any number of spaces before and after.
+PADDED_DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+
 _INF = float("inf")
 
 
@@ -28,14 +31,15 @@ def field(fields: Column | str, index: int) -> Column:
 
 
 def decimal_or_null(text: Column | str) -> Column:
-    """The finite double written in ``text``, or NULL.
+    """The finite double written in ``text`` (spaces around it allowed), or NULL.
 
-    Negative zero is folded into zero so that ``0`` and ``-0`` group as one value.
+    The pattern admits only spaces around the number, and Spark's cast ignores those, so no
+    separate trim is needed.  Adding 0.0 folds negative zero into zero, so that ``0`` and ``-0``
+    group as one value.  The expression is kept small: it is evaluated once per field and row.
     """
-    trimmed = F.trim(_col(text))
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    finite = F.when(F.abs(value) < F.lit(_INF), value)
-    return F.when(finite == 0.0, F.lit(0.0)).otherwise(finite)
+    raw = _col(text)
+    value = F.when(raw.rlike(PADDED_DECIMAL_PATTERN), raw.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(_INF), value + F.lit(0.0))
 
 
 def finite_or_null(value: Column | str) -> Column:

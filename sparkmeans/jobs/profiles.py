@@ -110,10 +110,10 @@ QUALIFY row_number() OVER (PARTITION BY rid ORDER BY dist, cluster_id) = 1
 """
 
 CURRENT_PROFILES_SQL = """
-SELECT station_id, window_start, arg_max(profile_id, (computed_at, profile_id)) AS profile_id,
-       max(computed_at) AS computed_at, arg_max(features, (computed_at, profile_id)) AS features,
-       count(*) AS versions
-FROM profile_vectors GROUP BY station_id, window_start
+SELECT station_id, window_start, profile_id, computed_at, features,
+       count(*) OVER (PARTITION BY station_id, window_start) AS versions
+FROM profile_vectors
+QUALIFY row_number() OVER (PARTITION BY station_id, window_start ORDER BY computed_at DESC, profile_id DESC) = 1
 """
 
 SQL = {

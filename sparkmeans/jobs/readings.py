@@ -14,6 +14,7 @@ from sparkmeans.operators.features import (
     valid_line_points,
     vector_of,
 )
+from sparkmeans.operators.rows import keep_where
 from sparkmeans.session import job_output
 from sparkmeans.jobs.sqltext import fld as _fld, num as _num, points_cte as _points, read_at as _read_at, station as _station
 from sparkmeans.sources.lines import scan_lines
@@ -53,7 +54,7 @@ def valid_points_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_lines(df: DataFrame, positions) -> DataFrame:
     """Lines the clustering on ``positions`` would drop, with the first failing field and why."""
     checked = quarantine_reasons(df, positions)
-    return checked.filter(F.col("reason").isNotNull())
+    return keep_where(checked, F.col("reason").isNotNull())
 
 
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,11 +173,8 @@ def late_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "byte_offset", station_of().alias("station_id"), read_at_of().alias("read_at"), "arrived_at"
     )
     delay = (F.unix_micros("arrived_at") - F.unix_micros("read_at")) / F.lit(3_600_000_000.0)
-    return (
-        df.filter(F.col("read_at").isNotNull())
-        .select("*", delay.alias("delay_hours"))
-        .filter(F.col("delay_hours") > 48)
-    )
+    timed = df.select("*", delay.alias("delay_hours"))
+    return keep_where(timed, F.col("read_at").isNotNull() & (F.col("delay_hours") > 48))
 
 
 def distinct_points_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from sparkmeans.jobs.common import TEMPERATURE, WEATHER, centers_of, lines, mode
 from sparkmeans.operators.assign import all_distances, assign_nearest
 from sparkmeans.operators.features import valid_line_points, vector_of
 from sparkmeans.operators.update import cluster_means, model_totals, shard_means, total_of
+from sparkmeans.operators.rows import keep_where
 from sparkmeans.sources.models import centers_frame
 from sparkmeans.jobs.sqltext import model_cte as _model, nearest_cte as _nearest, points_cte as _points, station as _station, sum_diff as _sum_diff
 
@@ -81,7 +82,7 @@ def outlier_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     df, names = _temperature_points(spark, tables_dir)
     centers = centers_of(spark, tables_dir, "temp_k4_v1", 1)
     scored = assign_nearest(df, names, centers, distance_col="distance")
-    return scored.filter(F.col("distance") > OUTLIER_THRESHOLD).select(
+    return keep_where(scored, F.col("distance") > OUTLIER_THRESHOLD).select(
         "file_name", "byte_offset", F.col(names[0]).alias("x"), "cluster_id", "distance"
     )
 

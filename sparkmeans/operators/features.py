@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmeans.functions.numbers import DECIMAL_PATTERN, decimal_or_null, field, finite_or_null, split_fields
+from sparkmeans.operators.rows import keep_where
 
 
 def feature_names(dim: int, prefix: str = "x") -> list[str]:
@@ -51,7 +52,7 @@ def all_present(names: Sequence[str]) -> Column:
 def valid_line_points(lines: DataFrame, positions: Sequence[int], prefix: str = "x") -> tuple[DataFrame, list[str]]:
     """Lines whose used fields are all usable numbers, with the parsed features."""
     df, names = line_features(lines, positions, prefix)
-    return df.filter(all_present(names)), names
+    return keep_where(df, all_present(names)), names
 
 
 def vector_of(names: Sequence[str]) -> Column:
@@ -73,7 +74,7 @@ def array_features(df: DataFrame, column: str, dim: int, prefix: str = "x") -> t
 
 def valid_array_points(df: DataFrame, column: str, dim: int, prefix: str = "x") -> tuple[DataFrame, list[str]]:
     out, names = array_features(df, column, dim, prefix)
-    return out.filter(all_present(names)), names
+    return keep_where(out, all_present(names)), names
 
 
 # Reason codes for rejected fields, in the order they are tested.

@@ -25,6 +25,8 @@ def _norm(v):
 
 def _key(v):
     if isinstance(v, float):
+        if math.isnan(v):
+            return (4, "nan")
         return (1, float(f"{v:.6g}"))
     if v is None:
         return (0, 0)
@@ -34,6 +36,8 @@ def _key(v):
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
     if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
         return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
