@@ -24,8 +24,9 @@ from sparkmeans.plans.fit import (
     compress_points,
     fit,
     fit_reduced,
+    fit_reduced_many,
     label,
-    labelling_cost,
+    labelling_costs,
     materialize,
 )
 from sparkmeans.session import job_output
@@ -169,18 +170,18 @@ SWEEP_KS = range(2, 9)
 def k_sweep_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1D temperature fit for k = 2..8: rounds, convergence, surviving clusters and cost.
 
-    The valid points are reduced and checkpointed once and shared by all seven fits.
+    The valid points are reduced and checkpointed once; the seven fits share every round's job,
+    and the seven labelling costs are one more aggregation.
     """
     df, names = temperature_points(spark, tables_dir)
     reduced, release = materialize(compress_points(df, names, ORDER))
     try:
-        rows = []
-        for k in SWEEP_KS:
-            model = fit_reduced(reduced, names, k, train_ties="highest", max_iter=MAX_ROUNDS)
-            cost = labelling_cost(reduced, names, model.centers)
-            rows.append((k, model.rounds, model.converged, len(model.centers), cost))
+        ks = list(SWEEP_KS)
+        fitted = fit_reduced_many(reduced, names, ks, train_ties="highest", max_iter=MAX_ROUNDS)
+        costs = labelling_costs(reduced, names, [m.centers for m in fitted])
     finally:
         release()
+    rows = [(k, m.rounds, m.converged, len(m.centers), c) for k, m, c in zip(ks, fitted, costs)]
     return spark.createDataFrame(rows, "k int, rounds int, converged boolean, clusters int, cost double")
 
 

@@ -186,6 +186,72 @@ def fit_reduced(
     return ClusterModel(centers, rounds, converged, history)
 
 
+def fit_reduced_many(
+    compressed: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int],
+    *,
+    metric: str = "sum_diff",
+    train_ties: str = "lowest",
+    tol: float = 0.1,
+    max_iter: int = 300,
+) -> list[ClusterModel]:
+    """Several fits (one per k) over one reduced table, sharing one job per round.
+
+    Every round scores each row against every fit still running, tags the assignment with the
+    fit's index (a row becomes one row per running fit) and aggregates per (fit, cluster), so a
+    sweep over k costs as many jobs as its longest fit, not the sum of all fits.
+    """
+    features = list(features)
+    xs = [F.col(f) for f in features]
+    w = F.col("_w")
+    models = []
+    for k in ks:
+        seeds = seeds_from_compressed(compressed, features, k, None)
+        models.append(ClusterModel(seeds, 0, False, [Round(0, seeds, None)]))
+    running = [i for i, m in enumerate(models) if m.centers]
+    for r in range(1, max_iter + 1):
+        if not running:
+            break
+        tags = F.array(*[
+            F.struct(F.lit(i).alias("_fit"),
+                     nearest_expr(xs, models[i].centers, metric, train_ties)["cluster_id"].alias("_cid"))
+            for i in running
+        ])
+        tagged = compressed.select(w, *xs, F.inline(tags))
+        rows = tagged.groupBy("_fit", "_cid").agg(
+            F.sum(w).alias("_n"), *[F.sum(F.col(f) * w).alias(f) for f in features]
+        ).collect()
+        new_centers: dict[int, list] = {i: [] for i in running}
+        for row in rows:
+            new_centers[int(row["_fit"])].append((int(row["_cid"]), [row[f] / row["_n"] for f in features]))
+        still = []
+        for i in running:
+            m = models[i]
+            centers = sorted(new_centers[i])
+            shift = centroid_shift(m.centers, centers)
+            m.centers, m.rounds = centers, r
+            m.history.append(Round(r, centers, shift))
+            if shift <= tol:
+                m.converged = True
+            else:
+                still.append(i)
+        running = still
+    return models
+
+
+def labelling_costs(compressed: DataFrame, features: Sequence[str], models: Sequence[Centers],
+                    metric: str = "sum_diff") -> list[float]:
+    """For each model, the sum over all rows (repeats counted) of the least distance; one job."""
+    xs = [F.col(f) for f in features]
+    sums = [
+        F.sum(nearest_expr(xs, centers, metric, "lowest")["distance"] * F.col("_w")).alias(f"_c{i}")
+        for i, centers in enumerate(models)
+    ]
+    row = compressed.agg(*sums).collect()[0]
+    return [float(row[f"_c{i}"] or 0.0) for i in range(len(models))]
+
+
 def labelling_cost(compressed: DataFrame, features: Sequence[str], centers: Centers,
                    metric: str = "sum_diff") -> float:
     """Sum over all rows (repeats counted) of the least distance to the centroids."""

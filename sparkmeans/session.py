@@ -56,7 +56,7 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return base.rstrip("/") + "/sparkmeans-output"
+    return base.rstrip("/") + "/sparkmeans-jobs"
 
 
 def job_output(spark: SparkSession, name: str, source: str | None = None) -> str:

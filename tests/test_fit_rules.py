@@ -130,3 +130,15 @@ def test_weather_fit_matches_plain_python(spark, data_dir, dataset):
     hist = fitting.fit_history_nd(spark, folder).collect()
     assert max(r["round"] for r in hist) == rounds
     assert len([r for r in hist if r["round"] == 0]) == len(history[0])
+
+
+def test_k_sweep_matches_single_fits(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    points = ordered_points(folder, VALID_TEMPERATURE_LINES_SQL, 1)
+    rows = {r["k"]: r for r in fitting.k_sweep_1d(spark, folder).collect()}
+    for k in range(2, 9):
+        centers, rounds, converged, _ = brute.fit(points, k, "highest")
+        assert rows[k]["rounds"] == rounds and rows[k]["converged"] == converged
+        assert rows[k]["clusters"] == len(centers)
+        cost = sum(min(abs(c[0] - x[0]) for c in centers.values()) for x in points)
+        assert math.isclose(rows[k]["cost"], cost, rel_tol=1e-9)
