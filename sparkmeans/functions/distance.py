@@ -82,19 +82,58 @@ def _nearest_unrolled(features: Sequence[Column], centers: Centers, metric: str,
     """``least`` of the k distances, then the first id (in tie order) whose distance equals it.
 
     Only primitive arithmetic: no per-row arrays or structs, and the repeated distance terms
-    are computed once by common-subexpression elimination in the generated code.
+    are computed once by common-subexpression elimination in the generated code.  When the
+    features are plain columns the expression is written as one SQL text, so building it costs
+    one call into the JVM instead of one per term (this matters once per fit round).
     """
     ordered = sorted(centers, key=lambda ic: int(ic[0]), reverse=(ties == "highest"))
-    dists = [(int(cid), distance_expr(features, c, metric)) for cid, c in ordered]
-    if len(dists) == 1:
-        best = dists[0][1]
-        cluster = F.lit(dists[0][0])
+    names = [_column_name(f) for f in features]
+    if all(names):
+        dists = [(int(cid), _distance_sql(names, c, metric)) for cid, c in ordered]
+        if len(dists) == 1:
+            best, cluster = dists[0][1], str(dists[0][0])
+        else:
+            best = "least(" + ", ".join(d for _, d in dists) + ")"
+            cluster = "CASE " + " ".join(f"WHEN {d} = {best} THEN {cid}" for cid, d in dists) + " END"
+        return F.expr(f"named_struct('distance', {best}, 'cluster_id', CAST({cluster} AS INT))")
+    dist_cols = [(int(cid), distance_expr(features, c, metric)) for cid, c in ordered]
+    if len(dist_cols) == 1:
+        best_col, cluster_col = dist_cols[0][1], F.lit(dist_cols[0][0])
     else:
-        best = F.least(*[d for _, d in dists])
-        cluster = None
-        for cid, d in dists:
-            cluster = F.when(d == best, F.lit(cid)) if cluster is None else cluster.when(d == best, F.lit(cid))
-    return F.struct(best.alias("distance"), cluster.cast("int").alias("cluster_id"))
+        best_col = F.least(*[d for _, d in dist_cols])
+        cluster_col = None
+        for cid, d in dist_cols:
+            hit = F.when(d == best_col, F.lit(cid))
+            cluster_col = hit if cluster_col is None else cluster_col.when(d == best_col, F.lit(cid))
+    return F.struct(best_col.alias("distance"), cluster_col.cast("int").alias("cluster_id"))
+
+
+def _double_sql(v: float) -> str:
+    """An exact double literal: the shortest round-trip text, cast in the JVM."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def _distance_sql(names: Sequence[str], center: Sequence[float], metric: str) -> str:
+    terms = [f"({_double_sql(c)} - `{n}`)" for c, n in zip(center, names)]
+    if metric == "sum_diff":
+        total = terms[0]
+        for t in terms[1:]:
+            total = f"({total} + {t})"
+        return f"abs({total})"
+    total = f"({terms[0]} * {terms[0]})"
+    for t in terms[1:]:
+        total = f"({total} + ({t} * {t}))"
+    return total
+
+
+def _column_name(c: Column) -> str | None:
+    """The name of a plain column reference, or None for any other expression."""
+    text = str(c)
+    if text.startswith("Column<'") and text.endswith("'>"):
+        inner = text[len("Column<'"):-2]
+        if inner and all(ch.isalnum() or ch == "_" for ch in inner):
+            return inner
+    return None
 
 
 def _nearest_by_scan(features: Sequence[Column], centers: Centers, metric: str, sign: int) -> Column:
