@@ -68,19 +68,27 @@ class ClusterModel:
         return spark.createDataFrame(rows, "round int, cluster_id int, center array<double>, shift double")
 
 
-def materialize(df: DataFrame, spread: bool = True) -> tuple[DataFrame, Callable[[], None]]:
+ROWS_PER_TASK = 100_000
+
+
+def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None = None) -> tuple[DataFrame, Callable[[], None]]:
     """Checkpoint ``df`` into the shared checkpoint folder and cache the result.
 
-    With ``spread`` the rows are first dealt round-robin over at least as many partitions as
-    the cluster has cores, so that every round uses every core even when the reduced table is
-    small.  Returns the new DataFrame and a function that releases the cache.
+    With ``spread`` the rows are dealt round-robin into one partition per ``rows_per_task``
+    rows (at least one), so each round's tasks are sized by the data: a small reduced table is
+    one task, a large one spreads over as many tasks as it needs.  Returns
+    the new DataFrame and a function that releases the cache.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    if spread:
-        df = df.repartition(max(spark.sparkContext.defaultParallelism, 1))
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = staged.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    if spread:
+        rows = staged.count()
+        parts = max(1, -(-rows // (rows_per_task or ROWS_PER_TASK)))
+        source = staged.repartition(parts)
+    else:
+        source = staged
+    cut = source.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     staged.unpersist()
 
     def release() -> None:
