@@ -37,57 +37,55 @@ def cluster_profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/labels")
 
 
+KEY = ["station_id", "window_start"]
+
+
 def latest_profiles(rows: DataFrame) -> DataFrame:
     """One row per (station_id, window_start): the latest computation, highest profile_id on ties.
 
-    A single aggregation: ``max`` over ``(computed_at, profile_id, ...)`` structs picks the
-    winner and is pre-aggregated inside every task.  ``version_ids`` keeps the distinct
-    profile ids seen for the key, so merging the same rows again does not change ``versions``.
+    A single aggregation: ``max`` over ``(computed_at, profile_id, features)`` structs picks the
+    winner and is pre-aggregated inside every task, so a key with very many versions is reduced
+    before the shuffle and never collected whole.
     """
-    ids = F.col("version_ids") if "version_ids" in rows.columns else F.array(F.col("profile_id"))
-    packed = rows.select(
-        "station_id",
-        "window_start",
-        F.struct("computed_at", "profile_id", "features").alias("_v"),
-        ids.alias("_ids"),
-    )
-    merged = packed.groupBy("station_id", "window_start").agg(
-        F.max("_v").alias("_v"), F.array_distinct(F.flatten(F.collect_list("_ids"))).alias("version_ids")
-    )
+    packed = rows.select(*KEY, F.struct("computed_at", "profile_id", "features").alias("_v"))
+    merged = packed.groupBy(*KEY).agg(F.max("_v").alias("_v"))
     return merged.select(
-        "station_id",
-        "window_start",
+        *KEY,
         F.col("_v.profile_id").alias("profile_id"),
         F.col("_v.computed_at").alias("computed_at"),
         F.col("_v.features").alias("features"),
-        F.size("version_ids").cast("long").alias("versions"),
-        F.array_sort("version_ids").alias("version_ids"),
     )
 
 
 def upsert_current_profiles(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge new profile rows into the current-profiles table at ``table_path`` by key.
 
-    The merged state is checkpointed before the table is rewritten, so the rewrite never reads
-    the files it replaces.  Reruns and late rows converge to the same table.
+    Beside the table a versions table keeps the distinct (key, profile_id) pairs ever merged, so
+    ``versions`` counts each recomputation once however often the same rows are merged again.
+    Both merged states are checkpointed before their tables are rewritten, so a rewrite never
+    reads the files it replaces.  Reruns and late rows converge to the same table.
     """
     from pyspark.sql.utils import AnalysisException
 
+    versions_path = table_path.rstrip("/") + "_versions"
+    new_rows = updates.select(*KEY, "computed_at", "profile_id", "features")
+    new_ids = updates.select(*KEY, "profile_id")
     try:
-        existing = spark.read.parquet(table_path)
-        combined = existing.select(
-            "station_id", "window_start", "computed_at", "profile_id", "features", "version_ids"
-        ).unionByName(
-            updates.select("station_id", "window_start", "computed_at", "profile_id", "features",
-                           F.array("profile_id").alias("version_ids"))
-        )
+        current = spark.read.parquet(table_path).select(*KEY, "computed_at", "profile_id", "features")
+        known = spark.read.parquet(versions_path).select(*KEY, "profile_id")
+        rows, ids = current.unionByName(new_rows), known.unionByName(new_ids)
     except AnalysisException:
-        combined = updates
-    merged, release = materialize(latest_profiles(combined), spread=False)
+        rows, ids = new_rows, new_ids
+    all_ids, release_ids = materialize(ids.distinct(), spread=False)
+    latest, release_latest = materialize(latest_profiles(rows), spread=False)
     try:
+        counts = all_ids.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"))
+        merged = latest.join(counts, KEY)
+        all_ids.write.mode("overwrite").parquet(versions_path)
         merged.write.mode("overwrite").parquet(table_path)
     finally:
-        release()
+        release_latest()
+        release_ids()
     return spark.read.parquet(table_path)
 
 

@@ -131,3 +131,18 @@ def test_resume_matches_plain_python(spark, data_dir):
         "WHERE model_id = 'weather3_k5_v1'").fetchall()}
     centers, rounds, converged, _ = brute.fit(pts, None, "lowest", init=start)
     _check(fitting.resume_fit_from_model_nd(spark, folder).collect(), centers, rounds, converged)
+
+
+def test_profile_upsert_converges_on_rerun(spark, data_dir, scratch_dir):
+    from sparkmeans.jobs.profiles import upsert_current_profiles
+
+    rows = spark.read.parquet(f"{data_dir}/odd/profile_vectors.parquet")
+    table = os.path.join(scratch_dir, "current")
+    early = rows.filter("profile_id % 2 = 0")
+    first = upsert_current_profiles(spark, early, table).count()
+    assert first > 0
+    once = sorted(tuple(r) for r in upsert_current_profiles(spark, rows, table).select(
+        "station_id", "window_start", "profile_id", "versions").collect())
+    twice = sorted(tuple(r) for r in upsert_current_profiles(spark, rows, table).select(
+        "station_id", "window_start", "profile_id", "versions").collect())
+    assert once == twice
