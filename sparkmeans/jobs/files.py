@@ -58,7 +58,8 @@ def write_labeled_lines(spark: SparkSession, lines_df: DataFrame, positions, cen
     labelled = labelled_lines(assign_nearest(points, names, centers))
     ordered = sort_for_output(labelled.select("file_name", "byte_offset", "cluster_id", "labeled_line"))
     numbered = with_positions(ordered)
-    write_text(numbered.orderBy("position"), target)
+    # Parts of the numbered data are already in position order; sort inside each part only.
+    write_text(numbered.sortWithinPartitions("position"), target)
     return numbered
 
 

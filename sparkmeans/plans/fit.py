@@ -75,8 +75,8 @@ def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None =
     """Checkpoint ``df`` into the shared checkpoint folder and cache the result.
 
     With ``spread`` the rows are dealt round-robin into one partition per ``rows_per_task``
-    rows (at least one), so each round's tasks are sized by the data: a small reduced table is
-    one task, a large one spreads over as many tasks as it needs.  Returns
+    rows (at least one, at most four per core of the cluster), so each round's tasks are sized
+    by the data: a small reduced table is one task, a large one spreads over every core.  Returns
     the new DataFrame and a function that releases the cache.
     """
     spark = df.sparkSession
@@ -84,7 +84,8 @@ def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None =
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     if spread:
         rows = staged.count()
-        parts = max(1, -(-rows // (rows_per_task or ROWS_PER_TASK)))
+        cap = max(4 * spark.sparkContext.defaultParallelism, 1)
+        parts = min(max(1, -(-rows // (rows_per_task or ROWS_PER_TASK))), cap)
         source = staged.repartition(parts)
     else:
         source = staged

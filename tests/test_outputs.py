@@ -146,3 +146,16 @@ def test_profile_upsert_converges_on_rerun(spark, data_dir, scratch_dir):
     twice = sorted(tuple(r) for r in upsert_current_profiles(spark, rows, table).select(
         "station_id", "window_start", "profile_id", "versions").collect())
     assert once == twice
+
+
+def test_positions_follow_written_text(spark, data_dir):
+    from sparkmeans.jobs import files
+    from sparkmeans.session import job_output
+
+    folder = f"{data_dir}/sf0.001"
+    rows = files.write_labeled_lines_1d(spark, folder).orderBy("position").collect()
+    target = job_output(spark, "write_labeled_lines_1d", folder) + "/labeled"
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    assert read_text(target) == [r["labeled_line"] for r in rows]
+    keys = [(r["cluster_id"], r["file_name"], r["byte_offset"]) for r in rows]
+    assert keys == sorted(keys)
