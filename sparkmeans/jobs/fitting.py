@@ -29,6 +29,7 @@ from sparkmeans.plans.fit import (
     labelling_costs,
     materialize,
 )
+from sparkmeans.plans.minibatch import fit_minibatch
 from sparkmeans.session import job_output
 from sparkmeans.sources.models import centers_frame, save_model
 from sparkmeans.sources.tables import read_table
@@ -227,46 +228,21 @@ def kmeans_fit_sampled_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.to_frame(spark).withColumn("sampled_rows", F.lit(int(n)).cast("long"))
 
 
-MINIBATCH_FRACTION = 0.05
+MINIBATCH_BATCHES = 20
 MINIBATCH_STEPS = 30
 
 
 def kmeans_fit_minibatch_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mini-batch fit on fields 2, 3, 4 (k = 5): each step reads a fresh 5% random batch.
+    """Mini-batch fit on fields 2, 3, 4 (k = 5): 20 pseudo-random batches of about 5% of the rows.
 
-    Seeds as in the nD fit.  Each step assigns the batch's rows with the nD distance and moves
-    every centroid towards its batch mean with a per-centroid rate of 1 / (rows seen so far),
-    the update of Sculley's web-scale k-means.  The batch is a per-task Bernoulli sample, so a
-    step costs one narrow pass and one aggregation with at most k groups.  Stops when the coordinate
-    totals move by at most 0.1 or after 30 steps.
+    Seeds as in the nD fit; each step moves every centroid towards its batch mean with a rate of
+    1 / (rows it has taken).  Rows are dealt into batches once and each step reads one batch
+    partition.  Stops when the coordinate totals move by at most 0.1 or after 30 steps.
     """
     df, names = weather_points(spark, tables_dir)
-    seeds = first_k_distinct(df, names, 5, ORDER).collect()
-    centers = {int(r["cluster_id"]): [float(r[n]) for n in names] for r in seeds}
-    seen = {cid: 0 for cid in centers}
-    from sparkmeans.functions.distance import nearest_expr
-    from sparkmeans.operators.update import centroid_shift
-
-    base = df.select(*names)
-    steps, converged = 0, False
-    for step in range(1, MINIBATCH_STEPS + 1):
-        batch = base.sample(withReplacement=False, fraction=MINIBATCH_FRACTION, seed=1000 + step)
-        cid = nearest_expr([F.col(n) for n in names], sorted(centers.items()), "sum_diff", "lowest")["cluster_id"]
-        agg = batch.select(cid.alias("cid"), *names).groupBy("cid").agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in names]
-        ).collect()
-        old = sorted(centers.items())
-        for r in agg:
-            c = int(r["cid"])
-            seen[c] += int(r["n"])
-            rate = int(r["n"]) / seen[c]
-            mean = [r[n] / r["n"] for n in names]
-            centers[c] = [v + rate * (m - v) for v, m in zip(centers[c], mean)]
-        steps = step
-        if centroid_shift(old, sorted(centers.items())) <= 0.1:
-            converged = True
-            break
-    rows = [(cid, c, steps, converged, seen[cid]) for cid, c in sorted(centers.items())]
+    work = job_output(spark, "kmeans_fit_minibatch_nd", tables_dir) + "/batches"
+    model, seen = fit_minibatch(df, names, 5, ORDER, work, batches=MINIBATCH_BATCHES, steps=MINIBATCH_STEPS)
+    rows = [(cid, c, model.rounds, model.converged, seen[cid]) for cid, c in model.centers]
     return spark.createDataFrame(rows, "cluster_id int, center array<double>, rounds int, converged boolean, rows_seen long")
 
 

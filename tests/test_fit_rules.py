@@ -142,3 +142,18 @@ def test_k_sweep_matches_single_fits(spark, data_dir):
         assert rows[k]["clusters"] == len(centers)
         cost = sum(min(abs(c[0] - x[0]) for c in centers.values()) for x in points)
         assert math.isclose(rows[k]["cost"], cost, rel_tol=1e-9)
+
+
+def test_minibatch_cycle_reaches_exact_means(spark, scratch_dir):
+    from sparkmeans.plans.minibatch import fit_minibatch
+
+    values = [1, 10, 2, 11, 3, 12, 1.5, 10.5]
+    pts, names = valid_line_points(lines_df(spark, values), [1])
+    model, seen = fit_minibatch(pts, names, 2, ["file_name", "byte_offset"], scratch_dir + "/batches",
+                                batches=3, steps=3, tol=-1.0)
+    centers = dict(model.centers)
+    assert seen == {0: 4, 1: 4}
+    assert math.isclose(centers[0][0], 1.875) and math.isclose(centers[1][0], 10.875)
+    again, _ = fit_minibatch(pts, names, 2, ["file_name", "byte_offset"], scratch_dir + "/batches",
+                             batches=3, steps=3, tol=-1.0)
+    assert again.centers == model.centers
