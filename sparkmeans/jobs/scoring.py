@@ -194,6 +194,25 @@ def kmeans_step_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+FILE_DAY_PATTERN = r"^incoming/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file day: valid lines and the mean and largest nD distance to the nearest
+    weather3_k5_v1 centroid, to see when the stored model stops fitting the arriving data.
+
+    Scoring is narrow (model inlined); the only shuffle carries partial sums per day.
+    """
+    df, names = _weather_points(spark, tables_dir)
+    centers = centers_of(spark, tables_dir, "weather3_k5_v1", 3)
+    day = F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1))
+    scored = assign_nearest(df.select(day.alias("day"), *names), names, centers, distance_col="distance")
+    return scored.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+
 # ----------------------------------------------------------------------------- DuckDB restatements
 
 TEMPERATURE_DISTANCES_SQL = f"""
@@ -290,7 +309,15 @@ s AS (SELECT abs((SELECT sum(center[1]) FROM m) - (SELECT sum(center) FROM new))
 SELECT cluster_id, center, shift, shift <= 0.1 AS converged FROM new, s
 """
 
+DRIFT_BY_DAY_SQL = f"""
+WITH {_points([2, 3, 4])}, {_model("weather3_k5_v1")}, {_nearest("p", "m", 3)}
+SELECT CAST(regexp_extract(file_name, '^incoming/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS day,
+       count(*) AS lines, avg(dist) AS mean_distance, max(dist) AS max_distance
+FROM n GROUP BY 1
+"""
+
 SQL = {
+    "model_drift_by_day": DRIFT_BY_DAY_SQL,
     "distance_abs_1d": TEMPERATURE_DISTANCES_SQL,
     "distance_sum_diff_nd": WEATHER_DISTANCES_SQL,
     "assign_nearest_1d_training": TRAINING_ASSIGNMENT_1D_SQL,
