@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 METRICS = ("sum_diff", "sq_euclidean")
@@ -136,6 +136,51 @@ def _column_name(c: Column) -> str | None:
     return None
 
 
+def with_nearest(
+    df: DataFrame,
+    features: Sequence[str],
+    centers: Centers,
+    metric: str = "sum_diff",
+    ties: str = "lowest",
+    cluster_col: str = "cluster_id",
+    distance_col: str | None = None,
+) -> DataFrame:
+    """``df`` plus the nearest centroid's id (and optionally its distance).
+
+    For unrolled models the k distances are first added as columns and the choice is made in a
+    second projection, so the expression tree grows with k * d rather than k * k * d (each
+    branch of the choice refers to the computed distances instead of repeating them).  Both
+    projections stay in one whole-stage-codegen stage.
+    """
+    d = len(features)
+    usable_centers = [(cid, list(c)[:d]) for cid, c in centers if usable(c, d)]
+    names = list(df.columns)
+    if not usable_centers or len(usable_centers) * d > UNROLL_LIMIT:
+        best = nearest_expr([F.col(f) for f in features], centers, metric, ties)
+        cols = [best["cluster_id"].alias(cluster_col)]
+        if distance_col:
+            cols.append(best["distance"].alias(distance_col))
+        return df.select("*", *cols)
+    ordered = sorted(usable_centers, key=lambda ic: int(ic[0]), reverse=(ties == "highest"))
+    dist_names = [f"_dist{j}" for j in range(len(ordered))]
+    exprs = [
+        F.expr(_distance_sql(list(features), c, metric)).alias(n) for (_, c), n in zip(ordered, dist_names)
+    ]
+    staged = df.select("*", *exprs)
+    if len(ordered) == 1:
+        best_sql = dist_names[0]
+        cluster_sql = str(int(ordered[0][0]))
+    else:
+        best_sql = "least(" + ", ".join(dist_names) + ")"
+        cluster_sql = "CASE " + " ".join(
+            f"WHEN {n} = {best_sql} THEN {int(cid)}" for (cid, _), n in zip(ordered, dist_names)
+        ) + " END"
+    cols = [F.expr(f"CAST({cluster_sql} AS INT)").alias(cluster_col)]
+    if distance_col:
+        cols.append(F.expr(best_sql).alias(distance_col))
+    return staged.select(*[F.col(n) for n in names], *cols)
+
+
 def _nearest_by_scan(features: Sequence[Column], centers: Centers, metric: str, sign: int) -> Column:
     model = F.array(
         *[

@@ -11,19 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmeans.functions.distance import distance_expr, nearest_expr
+from sparkmeans.functions.distance import distance_expr, with_nearest
 
 
 def assign_nearest(df: DataFrame, features: Sequence[str], centers, metric: str = "sum_diff",
                    ties: str = "lowest", cluster_col: str = "cluster_id",
                    distance_col: str | None = None) -> DataFrame:
     """Add the nearest centroid's id (and optionally its distance) to every row."""
-    xs = [F.col(f) for f in features]
-    best = nearest_expr(xs, centers, metric, ties)
-    cols = [best["cluster_id"].alias(cluster_col)]
-    if distance_col:
-        cols.append(best["distance"].alias(distance_col))
-    return df.select("*", *cols)
+    return with_nearest(df, features, centers, metric, ties, cluster_col, distance_col)
 
 
 def all_distances(df: DataFrame, features: Sequence[str], centers, metric: str = "sum_diff") -> DataFrame:

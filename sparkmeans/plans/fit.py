@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmeans.functions.distance import nearest_expr
+from sparkmeans.functions.distance import nearest_expr, with_nearest
 from sparkmeans.operators.update import centroid_shift
 from sparkmeans.session import checkpoint_dir
 
@@ -272,9 +272,8 @@ def labelling_cost(compressed: DataFrame, features: Sequence[str], centers: Cent
 
 
 def _update(compressed: DataFrame, xs, features, centers, metric, ties, w, shard) -> Centers:
-    cid = nearest_expr(xs, centers, metric, ties)["cluster_id"].alias("_cid")
-    cols = [cid, w, *xs] + ([F.col(shard)] if shard else [])
-    assigned = compressed.select(*cols)
+    keep = ["_w", *features] + ([shard] if shard else [])
+    assigned = with_nearest(compressed.select(*keep), features, centers, metric, ties, cluster_col="_cid")
     if shard is None:
         agg = assigned.groupBy("_cid").agg(
             F.sum(w).alias("_n"), *[F.sum(F.col(f) * w).alias(f) for f in features]
@@ -293,8 +292,4 @@ def label(df: DataFrame, features: Sequence[str], model: ClusterModel | Centers,
           cluster_col: str = "cluster_id", metric: str = "sum_diff", distance_col: str | None = None) -> DataFrame:
     """Label rows with the nearest final centroid; the lowest id wins ties."""
     centers = model.centers if isinstance(model, ClusterModel) else model
-    best = nearest_expr([F.col(f) for f in features], centers, metric, "lowest")
-    cols = [best["cluster_id"].alias(cluster_col)]
-    if distance_col:
-        cols.append(best["distance"].alias(distance_col))
-    return df.select("*", *cols)
+    return with_nearest(df, features, centers, metric, "lowest", cluster_col, distance_col)
