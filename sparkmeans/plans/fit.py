@@ -212,6 +212,9 @@ def fit_reduced_many(
     sweep over k costs as many jobs as its longest fit, not the sum of all fits.
     """
     features = list(features)
+    if len(ks) == 1:
+        return [fit_reduced(compressed, features, ks[0], metric=metric, train_ties=train_ties, tol=tol,
+                            max_iter=max_iter)]
     xs = [F.col(f) for f in features]
     w = F.col("_w")
     models = []
