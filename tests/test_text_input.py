@@ -35,3 +35,19 @@ def test_command_line(spark, scratch_dir, capsys):
             text.extend(line.rstrip("\n") for line in fh)
     assert text == ["x,1,1,0", "y,2,2,0", "z,9,9,1", "w,10,10,1"]
     assert "converged=True" in capsys.readouterr().out
+
+
+def test_order_survives_split_files(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "big")
+    os.makedirs(src)
+    expected = [f"r{i:05d},{i % 97}" for i in range(20000)]
+    write(os.path.join(src, "one.csv"), expected)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(16 * 1024))
+    try:
+        df = read_text_lines(spark, src)
+        assert df.rdd.getNumPartitions() > 4
+        got = [r["line"] for r in df.orderBy("file_name", "byte_offset").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
