@@ -73,3 +73,22 @@ def test_latest_valid_model_skips_damaged_saves(spark, data_dir):
         used = {r["model_id"] for r in models.label_with_latest_valid_model(spark, folder).select("model_id").distinct().collect()}
         assert used == {expected}
         assert "temp_k4_bad" not in used
+
+
+def test_approximate_answers_are_within_their_bounds(spark, data_dir):
+    from sparkmeans.jobs import readings
+
+    for dataset in ("sf0.001", "odd"):
+        folder = f"{data_dir}/{dataset}"
+        est = readings.approx_distinct_points(spark, folder).collect()[0]
+        exact = readings.distinct_points_count(spark, folder).collect()[0]
+        assert est["valid_rows"] == exact["valid_rows"]
+        assert abs(est["distinct_estimate"] - exact["distinct_points"]) <= 0.05 * exact["distinct_points"]
+        xs = sorted(x for _, _, x in temperature_rows(folder))
+        n = len(xs)
+        values = [r["value"] for r in readings.approx_temperature_quantiles(spark, folder).orderBy("p").collect()]
+        assert values == sorted(values)
+        for p, v in zip([0.1, 0.25, 0.5, 0.75, 0.9], values):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks, v
+            assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
