@@ -6,7 +6,7 @@ from sparkmeans.functions.numbers import (
     field,
     split_fields,
 )
-from sparkmeans.functions.distance import distance_expr, nearest_expr
+from sparkmeans.functions.distance import distance_expr, nearest_expr, with_nearest
 
 __all__ = [
     "DECIMAL_PATTERN",
@@ -15,4 +15,5 @@ __all__ = [
     "split_fields",
     "distance_expr",
     "nearest_expr",
+    "with_nearest",
 ]
