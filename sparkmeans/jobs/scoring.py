@@ -173,7 +173,8 @@ def centroid_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = spark.createDataFrame(MODEL_PAIRS, "old_model string, new_model string")
     old = totals.select(F.col("model_id").alias("old_model"), F.col("total").alias("old_total"))
     new = totals.select(F.col("model_id").alias("new_model"), F.col("total").alias("new_total"))
-    joined = pairs.join(F.broadcast(old), "old_model").join(F.broadcast(new), "new_model")
+    # One row per stored model: left to Spark's size-checked join choice rather than forced.
+    joined = pairs.join(old, "old_model").join(new, "new_model")
     shift = F.abs(F.col("old_total") - F.col("new_total"))
     return joined.select(
         "old_model", "new_model", "old_total", "new_total",

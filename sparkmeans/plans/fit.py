@@ -86,7 +86,10 @@ def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None =
         rows = staged.count()
         cap = max(4 * spark.sparkContext.defaultParallelism, 1)
         parts = min(max(1, -(-rows // (rows_per_task or ROWS_PER_TASK))), cap)
-        source = staged.repartition(parts)
+        # Fewer parts than the table has: merge neighbouring partitions without a shuffle.
+        # More: a small table is dealt round-robin over more cores (a cheap shuffle).
+        have = staged.rdd.getNumPartitions()
+        source = staged.coalesce(parts) if have >= parts else staged.repartition(parts)
     else:
         source = staged
     cut = source.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
