@@ -14,7 +14,7 @@ one narrow pass over it (the model is inlined in the expression) and one aggrega
 most k groups, whose k rows are the only data collected to the driver.  Seeding reads the same
 table.  Weighted sums give the same means as summing the repeated rows.
 
-Rules that differ between the two historical variants are parameters: ``train_ties`` decides
+Rules that differ between 1D and nD fits are parameters: ``train_ties`` decides
 which id wins equal distances while training (``"highest"`` for 1D fits, ``"lowest"`` for nD
 fits); labelling always lets the lowest id win.
 """
