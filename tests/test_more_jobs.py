@@ -92,3 +92,25 @@ def test_approximate_answers_are_within_their_bounds(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks, v
             assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_fit_history_round_by_round(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    points = [(x,) for _, _, x in temperature_rows(folder)]
+    _, rounds, _, history = brute.fit(points, 4, "highest")
+    got = defaultdict(dict)
+    shifts = {}
+    for r in fitting.fit_history_1d(spark, folder).collect():
+        got[r["round"]][r["cluster_id"]] = r["center"][0]
+        shifts.setdefault(r["round"], set()).add(r["shift"])
+    assert sorted(got) == list(range(rounds + 1))
+    assert shifts[0] == {None}
+    for rnd, centers in enumerate(history):
+        assert set(got[rnd]) == set(centers)
+        for cid, c in centers.items():
+            assert math.isclose(got[rnd][cid], c[0], rel_tol=1e-9, abs_tol=1e-9)
+        if rnd:
+            prev = sum(v[0] for v in history[rnd - 1].values())
+            now = sum(v[0] for v in centers.values())
+            (shift,) = shifts[rnd]
+            assert math.isclose(shift, abs(prev - now), rel_tol=1e-9, abs_tol=1e-9)
