@@ -114,3 +114,18 @@ def test_fit_history_round_by_round(spark, data_dir):
             now = sum(v[0] for v in centers.values())
             (shift,) = shifts[rnd]
             assert math.isclose(shift, abs(prev - now), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_profile_clustering_labels_every_valid_row_once(spark, data_dir):
+    from sparkmeans.jobs import profiles
+    from sparkmeans.jobs.sqltext import valid_vector
+
+    folder = f"{data_dir}/odd"
+    con = duckdb.connect()
+    valid = {r[0] for r in con.sql(
+        f"SELECT profile_id FROM read_parquet('{folder}/profile_vectors.parquet') WHERE {valid_vector('features', 8)}"
+    ).fetchall()}
+    labels = profiles.cluster_profile_vectors(spark, folder).collect()
+    ids = {r["cluster_id"] for r in fitting.kmeans_fit_vectors(spark, folder).collect()}
+    assert sorted(r["profile_id"] for r in labels) == sorted(valid)
+    assert {r["cluster_id"] for r in labels} <= ids
