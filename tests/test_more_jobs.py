@@ -129,3 +129,17 @@ def test_profile_clustering_labels_every_valid_row_once(spark, data_dir):
     ids = {r["cluster_id"] for r in fitting.kmeans_fit_vectors(spark, folder).collect()}
     assert sorted(r["profile_id"] for r in labels) == sorted(valid)
     assert {r["cluster_id"] for r in labels} <= ids
+
+
+def test_three_round_cap(spark, data_dir):
+    from sparkmeans.jobs.readings import VALID_WEATHER_LINES_SQL
+    from tests.test_fit_rules import ordered_points
+
+    folder = f"{data_dir}/sf0.001"
+    centers, rounds, converged, _ = brute.fit(ordered_points(folder, VALID_WEATHER_LINES_SQL, 3), 5, "lowest",
+                                              max_iter=3)
+    got = {r["cluster_id"]: r for r in fitting.kmeans_fit_nd_max3(spark, folder).collect()}
+    assert set(got) == set(centers)
+    for cid, c in centers.items():
+        assert got[cid]["rounds"] == rounds == 3 and got[cid]["converged"] == converged
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(got[cid]["center"], c))
