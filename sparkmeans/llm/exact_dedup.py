@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkmeans.llm.frames import column, payload, unpacked
 
 HOT_TEXTS = 10_000
-RUNS_PER_HOT_TEXT = 4_096
+ROWS_PER_RUN = 256
 # Runs of ASCII white space that are not already a single space.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -50,7 +50,7 @@ def mark_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
         digested.join(F.broadcast(hot), "digest", "left")
         .withColumns({
             "head": F.substring("content", 1, 24),
-            "salt": F.when(F.col("hot_size") > RUNS_PER_HOT_TEXT, F.pmod(F.xxhash64("id"), F.lit(RUNS_PER_HOT_TEXT))).otherwise(0),
+            "salt": F.when(F.col("hot_size") > ROWS_PER_RUN, F.pmod(F.xxhash64("id"), F.expr(f"hot_size div {ROWS_PER_RUN} + 1"))).otherwise(0),
         })
         .repartitionByRange(*keys)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmeans.session import checkpoint_dir
 
-ROWS_PER_BUCKET = 16_384
+ROWS_PER_BUCKET = 4_096
 
 
 def column(name: str) -> Column:
@@ -64,11 +64,9 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the written table.
-
-    Everything after it reads files that outlive a lost executor, and nothing before it runs twice.
-    """
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder: nothing before it runs twice, and no executor's loss
+    costs more than reading it again.  Spark's cleaner deletes the files
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
