@@ -14,6 +14,7 @@ Pieces then find their places by their rank among pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -22,16 +23,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sparkmeans.llm.frames import column, payload, stored, unpacked, with_rank
-from sparkmeans.llm.word_ids import WordIds
+from sparkmeans.llm.word_ids import WordIds, remembered
 
 PRICING_ROUNDS = 300
 LEARNING_RATE = 0.5
+ASCII_SPACE = re.compile(r"[\t-\r]")
+ENDS_PLAINLY = re.compile(r"([^\W\d_]+)([.,;:!?*$%&]*)")
 
 Configuration = tuple[dict[int, int], int]
 
 
+def without_punctuation(word: str) -> tuple[str, ...]:
+    """A word and the plain punctuation at its end, which the tokenizer never joins; ASCII words in lower case."""
+    match = ENDS_PLAINLY.fullmatch(word)
+    if not match:
+        return (word,)
+    letters, rest = match.groups()
+    letters = letters.lower() if letters.isascii() else letters
+    return (letters, rest) if rest else (letters,)
+
+
+def word_tokenizer(tokenizer_file: str) -> WordIds:
+    """The ids of texts under a tokenizer that treats words between white space on their own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def encode(words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    return WordIds(lambda text: ASCII_SPACE.sub(" ", text).split(" "), encode, without_punctuation)
+
+
 def split_into_pieces(docs: DataFrame, tokenizer_file: str, *, text: str = "text", end_id: int = 1, capacity: int = 4096) -> DataFrame:
     """One row for each piece: the document's columns, ``piece``, ``start``, ``length`` and ``ids``.
 
@@ -45,18 +70,9 @@ def split_into_pieces(docs: DataFrame, tokenizer_file: str, *, text: str = "text
 
     @F.arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        if "words" not in state:
-            tokenizer = Tokenizer.from_file(tokenizer_file)
-            state["words"] = WordIds(lambda t: t.encode().split(), lambda words: [
-                array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            ])
-        ids = (x + end for x in state["words"].of(texts))
+        ids = (x + end for x in remembered(tokenizer_file, lambda: word_tokenizer(tokenizer_file)).of(texts))
         return pa.array([[x[i : i + size] for i in range(0, len(x), size)] for x in ids], pa.list_(pa.binary()))
 
-    state: dict[str, WordIds] = {}
     cut = docs.select(*payload(docs, outputs), F.posexplode(pieces(column(text))).alias("piece", "ids"))
     return cut.select(
         *unpacked(docs, outputs), "piece", (F.col("piece").cast("long") * capacity).alias("start"),

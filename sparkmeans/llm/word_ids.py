@@ -5,13 +5,27 @@ Both tokenizers here treat words on their own, so a word is encoded once and rem
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
 TEXT_AT_ONCE = 4 << 20
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 500_000
+
+
+def remembered(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this Python worker first asked for ``name``.
+
+    Spark reuses its Python workers, so tables built for one task serve the next ones too.
+    """
+    state = vars(sys.modules.setdefault("_worker_state", ModuleType("_worker_state")))
+    if name not in state:
+        state[name] = make()
+    return state[name]
 
 
 def in_portions(texts: pa.Array) -> Iterator[list[str]]:
@@ -28,21 +42,30 @@ def in_portions(texts: pa.Array) -> Iterator[list[str]]:
 
 
 class WordIds:
-    """Ids of texts as little-endian 32-bit integers."""
+    """Ids of texts as little-endian 32-bit integers.
+
+    ``split`` cuts a text into words, ``encode`` gives the ids of each word of a list, and ``divide``
+    cuts a word further, into parts that are more often known already.
+    """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]]):
-        self.split, self.encode = split, encode
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]],
+                 divide: Callable[[str], tuple[str, ...]] = lambda word: (word,)):
+        self.split, self.encode, self.divide = split, encode, divide
         self.known: dict[str, bytes] = {}
 
     def of(self, texts: pa.Array) -> Iterator[bytes]:
         for portion in in_portions(texts):
-            if len(self.known) > WORDS_REMEMBERED:
-                self.known.clear()
             words = [self.split(text) for text in portion]
-            new = list(set().union(*words).difference(self.known))
+            needed = set().union(*words)
+            if len(self.known) > WORDS_REMEMBERED:  # words of the present texts are likely to come again
+                self.known = {word: self.known[word] for word in needed if word in self.known}
+            parts = {word: self.divide(word) for word in needed.difference(self.known)}
+            new = list(set().union(*parts.values()).difference(self.known))
             self.known.update(zip(new, self.encode(new)))
+            ids = self.known.__getitem__
+            self.known.update({word: b"".join(map(ids, its)) for word, its in parts.items() if its != (word,)})
             for each in words:
-                yield b"".join(map(self.known.__getitem__, each))
+                yield b"".join(map(ids, each))
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:
