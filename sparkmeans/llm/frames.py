@@ -70,3 +70,9 @@ def stored(df: DataFrame) -> DataFrame:
     (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def delete_own_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that the caller wrote to a path from :func:`shared_path`."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
