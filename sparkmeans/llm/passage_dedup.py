@@ -28,6 +28,7 @@ WINDOW = 13
 TEXT_AT_ONCE = 3 << 20
 TEXT_PER_BUCKET = 6 << 20
 COMMON_PAIR_BYTES = 10
+ZSTD_LEVEL = 6
 PLACE = np.dtype([("id", "<i8"), ("mark", "<i4"), ("word", "<i4"), ("windows", "<i4")])
 SPAN = "id long, mark int, first int, until int"
 
@@ -87,12 +88,13 @@ def _pack(texts: list[bytes], ids: np.ndarray, marks: np.ndarray, buckets: int)
     repeat = np.fromiter((seen.setdefault(s, i) < i for s, i in zip(strings, places["id"].tolist())), bool, len(strings))
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+    codec = pa.Codec("zstd", compression_level=ZSTD_LEVEL)
     packed, repeats = [], []
     for a, b in zip(edges, edges[1:]):
         own = order[a:b]
         sent = own[~repeat[own]]
-        content = places[sent].tobytes() + b"\n".join([strings[i] for i in sent.tolist()])
-        packed.append(len(sent).to_bytes(4, "little") + len(content).to_bytes(4, "little") + pa.compress(content, codec="zstd", asbytes=True))
+        content = b"".join(places[field][sent].tobytes() for field in PLACE.names) + b"\n".join([strings[i] for i in sent.tolist()])
+        packed.append(len(sent).to_bytes(4, "little") + len(content).to_bytes(4, "little") + codec.compress(content, asbytes=True))
         repeats.append(places[own[repeat[own]]].tobytes())
     return pa.record_batch({"bucket": bucket[order[edges[:-1]]], "packed": pa.array(packed, pa.binary()), "repeats": pa.array(repeats, pa.binary())})
 
@@ -101,10 +103,14 @@ def judge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of words, ``first`` to before ``until``, that smaller documents hold too."""
     places, strings = [], []
     for row in rows["packed"]:
-        count = int.from_bytes(row[:4], "little") * PLACE.itemsize
+        count = int.from_bytes(row[:4], "little")
         content = pa.decompress(row[8:], int.from_bytes(row[4:8], "little"), codec="zstd", asbytes=True)
-        places.append(np.frombuffer(content[:count], PLACE))
-        strings.append(content[count:])
+        sent, offset = np.empty(count, PLACE), 0
+        for field in PLACE.names:
+            sent[field] = np.frombuffer(content, PLACE[field], count, offset)
+            offset += count * PLACE[field].itemsize
+        places.append(sent)
+        strings.append(content[offset:])
     place = np.concatenate(places)
     data = b"\n".join(s for s in strings if s)
     hashes, starts, ends = hash_words(data)
