@@ -47,6 +47,7 @@ class MergeTable:
         for piece, i in pieces.items():
             if len(piece) == 1:
                 self.symbol_of[ord(piece)] = i
+        self.joined = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
         symbol = lambda part: pieces.get(part, int(self.symbol_of[ord(part)]) if len(part) == 1 else None)
         scores = sorted({model.get_score(i) for i in pieces.values()}, reverse=True)
         rank_of = {score: rank for rank, score in enumerate(scores)}
@@ -70,6 +71,11 @@ class MergeTable:
         self.texts = [b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                       else " ⁇ ".encode() if model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.size)]
 
+    def divide(self, word: str) -> tuple[str, ...]:
+        """Cut a word between characters that are neighbours in no piece: no merge crosses there."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        return tuple(word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])) if cuts else (word,)
+
     def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of symbols merges into, or -1."""
         key = left * SHIFT + right
@@ -161,7 +167,7 @@ def encode_texts(docs: DataFrame, model_file: str, *, text: str = "text", ids: s
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         table = remembered(model_file, lambda: MergeTable(model_file))
-        words = remembered(f"{model_file} words", lambda: WordIds(spaced_words, partial(merge_words, table=table)))
+        words = remembered(f"{model_file} words", lambda: WordIds(spaced_words, partial(merge_words, table=table), table.divide))
         return id_lists([x + end for x in words.of(texts)])
 
     return docs.withColumn(ids, encode(column(text)))
