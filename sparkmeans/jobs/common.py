@@ -57,5 +57,5 @@ def read_at_of(line: Column | str = "line") -> Column:
     text = field(split_fields(line), 1)
     return F.when(
         text.rlike(READ_AT_PATTERN),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
     )

@@ -12,7 +12,7 @@ from sparkmeans.jobs.fitting import fit_lines_1d
 from sparkmeans.operators.assign import assign_nearest
 from sparkmeans.operators.features import valid_line_points
 from sparkmeans.session import job_output
-from sparkmeans.sources.models import MAX_CENTERS, read_store, save_model, write_store_partitions
+from sparkmeans.sources.models import read_store, save_model, write_store_partitions
 
 # Problem codes of a stored model.
 MIXED_LENGTH = "mixed_length"
@@ -89,7 +89,7 @@ def label_with_latest_valid_model(spark: SparkSession, tables_dir: str) -> DataF
         return df.select("file_name", "byte_offset", F.lit(None).cast("string").alias("model_id"),
                          F.lit(None).cast("int").alias("cluster_id")).limit(0)
     rows = store.filter(F.col("model_id") == model_id).select("cluster_id", "center").distinct()
-    centers = sorted((int(r[0]), [float(v) for v in r[1]]) for r in rows.limit(MAX_CENTERS).collect())
+    centers = sorted((int(r[0]), [float(v) for v in r[1]]) for r in rows.collect())
     out = assign_nearest(df, names, centers)
     return out.select("file_name", "byte_offset", F.lit(model_id).alias("model_id"), "cluster_id")
 

@@ -206,7 +206,7 @@ def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     df, names = _weather_points(spark, tables_dir)
     centers = centers_of(spark, tables_dir, "weather3_k5_v1", 3)
-    day = F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1))
+    day = F.try_to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1))
     scored = assign_nearest(df.select(day.alias("day"), *names), names, centers, distance_col="distance")
     return scored.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),

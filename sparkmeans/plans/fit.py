@@ -75,8 +75,7 @@ def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None =
     """Checkpoint ``df`` into the shared checkpoint folder and cache the result.
 
     With ``spread`` the rows are dealt round-robin into one partition per ``rows_per_task``
-    rows (at least one, at most four per core of the cluster), so each round's tasks are sized
-    by the data: a small reduced table is one task, a large one spreads over every core.  Returns
+    rows, so each round's tasks are sized by the data alone, however large it is.  Returns
     the new DataFrame and a function that releases the cache.
     """
     spark = df.sparkSession
@@ -84,12 +83,7 @@ def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None =
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     if spread:
         rows = staged.count()
-        cap = max(4 * spark.sparkContext.defaultParallelism, 1)
-        parts = min(max(1, -(-rows // (rows_per_task or ROWS_PER_TASK))), cap)
-        # Fewer parts than the table has: merge neighbouring partitions without a shuffle.
-        # More: a small table is dealt round-robin over more cores (a cheap shuffle).
-        have = staged.rdd.getNumPartitions()
-        source = staged.coalesce(parts) if have >= parts else staged.repartition(parts)
+        source = staged.repartition(max(1, -(-rows // (rows_per_task or ROWS_PER_TASK))))
     else:
         source = staged
     cut = source.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkmeans.operators.features import valid_line_points
 from sparkmeans.plans.fit import ClusterModel, fit, label
-from sparkmeans.session import checkpoint_dir, same_or_inside
+from sparkmeans.session import checkpoint_dir, overlapping
 from sparkmeans.sources.lines import ORDER_COLUMNS
 from sparkmeans.sources.models import centers_frame
 
@@ -28,11 +28,11 @@ ORDER = list(ORDER_COLUMNS)
 
 
 def check_output(output_path: str, input_path: str | None) -> None:
-    """Refuse an output folder equal to the input or inside it."""
+    """Refuse an output folder that is the input, inside it or around it."""
     if not output_path:
         raise ValueError("output path is empty")
-    if input_path and same_or_inside(output_path, input_path):
-        raise ValueError(f"output {output_path!r} equals or lies inside input {input_path!r}")
+    if input_path and overlapping(SparkSession.active(), output_path, input_path):
+        raise ValueError(f"output {output_path!r} overlaps input {input_path!r}")
 
 
 def labelled_lines(df: DataFrame, cluster_col: str = "cluster_id") -> DataFrame:

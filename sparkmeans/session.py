@@ -76,11 +76,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/_staging/{name}-{uuid.uuid4().hex}"
 
 
-def same_or_inside(path: str, parent: str) -> bool:
-    """Whether ``path`` equals ``parent`` or lies inside it, compared as normalised paths."""
-    a = _norm(path)
-    b = _norm(parent)
-    return a == b or a.startswith(b.rstrip("/") + "/")
+def overlapping(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two folders are the same or one lies in the other.
+
+    Spark's file systems qualify both paths first, so ``/x``, ``file:/x`` and ``file:///x`` are one
+    folder where the local disk is the default.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    whole = []
+    for text in (a, b):
+        path = spark._jvm.org.apache.hadoop.fs.Path(text)
+        uri = path.getFileSystem(conf).makeQualified(path).toUri()
+        whole.append((uri.getScheme(), uri.getAuthority(), os.path.normpath(uri.getPath()).rstrip("/") + "/"))
+    return whole[0][:2] == whole[1][:2] and (whole[0][2].startswith(whole[1][2]) or whole[1][2].startswith(whole[0][2]))
 
 
 def _norm(p: str) -> str:
