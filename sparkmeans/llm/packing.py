@@ -21,6 +21,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -54,7 +55,8 @@ def word_tokenizer(tokenizer_file: str) -> WordIds:
     def encode(words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordIds(lambda text: ASCII_SPACE.sub(" ", text).split(" "), encode, without_punctuation)
+    split = lambda texts: pc.split_pattern(pa.array([ASCII_SPACE.sub(" ", text) for text in texts], pa.string()), " ")
+    return WordIds(split, encode, without_punctuation)
 
 
 def split_into_pieces(docs: DataFrame, tokenizer_file: str, *, text: str = "text", end_id: int = 1, capacity: int = 4096) -> DataFrame:

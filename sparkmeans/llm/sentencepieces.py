@@ -19,12 +19,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmeans.llm.frames import column
-from sparkmeans.llm.word_ids import WordIds, id_lists, remembered
+from sparkmeans.llm.word_ids import WordIds, id_lists, joined, remembered
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
@@ -68,8 +69,8 @@ class MergeTable:
             known = side < self.size
             np.minimum.at(first_use, side[known], self.rank[self.merged[known]])
         self.everywhere = (first_use > self.rank) & (ties[np.minimum(self.rank, len(scores) - 1)] == 1)
-        self.texts = [b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-                      else " ⁇ ".encode() if model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.size)]
+        self.texts = pa.array([b"" if model.is_control(i) else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                      else " ⁇ ".encode() if model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.size)], pa.binary())
 
     def divide(self, word: str) -> tuple[str, ...]:
         """Cut a word between characters that are neighbours in no piece: no merge crosses there."""
@@ -85,8 +86,8 @@ class MergeTable:
 
 def merge_words(words: list[str], table: MergeTable) -> list[bytes]:
     """Ids of each word as little-endian 32-bit integers."""
-    if not words:
-        return []
+    if not any(words):
+        return [b""] * len(words)
     points = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "<u4")
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     symbols = table.symbol_of[points]
@@ -144,20 +145,11 @@ def merge_words(words: list[str], table: MergeTable) -> list[bytes]:
     return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
-def spaced_words(text: str) -> list[str]:
-    """Words with the spaces before them; the text gets a space in front unless it is empty."""
-    if not text:
-        return []
-    if SPACE not in text and "  " not in text and text[0] != " " and text[-1] != " ":
-        return [SPACE + word for word in text.split(" ")]
-    words, spaces = [], SPACE
-    for word in text.replace(" ", SPACE).split(SPACE):
-        if word:
-            words.append(spaces + word)
-            spaces = SPACE
-        else:
-            spaces += SPACE
-    return words + ([spaces[:-1]] if len(spaces) > 1 else [])
+def spaced_words(texts: list[str]) -> pa.ListArray:
+    """Words with the spaces before them; a text gets a space in front unless it is empty."""
+    marked = pa.array([SPACE + text.replace(" ", SPACE) if text else "" for text in texts], pa.string())
+    # No plain space is left, so one can show where a word starts.
+    return pc.split_pattern(pc.replace_substring_regex(marked, f"({SPACE}+)", r" \1"), " ")
 
 
 def encode_texts(docs: DataFrame, model_file: str, *, text: str = "text", ids: str = "ids", end_id: int | None = 2) -> DataFrame:
@@ -179,7 +171,8 @@ def decode_ids(docs: DataFrame, model_file: str, *, ids: str = "ids", text: str
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         texts = remembered(model_file, lambda: MergeTable(model_file)).texts
-        spelled = (b"".join(map(texts.__getitem__, x.values.to_pylist())) if x.is_valid else b"" for x in lists)
+        lists = lists.fill_null([])
+        spelled = joined(lists.offsets, texts.take(lists.values))
         return pa.array([x.removeprefix(b" ").decode("utf-8", "replace") for x in spelled], pa.string())
 
     return docs.withColumn(text, decode(column(ids)))

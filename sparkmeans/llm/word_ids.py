@@ -12,6 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TEXT_AT_ONCE = 4 << 20
 WORDS_REMEMBERED = 500_000
@@ -44,28 +45,38 @@ def in_portions(texts: pa.Array) -> Iterator[list[str]]:
 class WordIds:
     """Ids of texts as little-endian 32-bit integers.
 
-    ``split`` cuts a text into words, ``encode`` gives the ids of each word of a list, and ``divide``
+    ``split`` cuts each text of a list into words, ``encode`` gives the ids of each word of a list, and ``divide``
     cuts a word further, into parts that are more often known already.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]],
+    def __init__(self, split: Callable[[list[str]], pa.ListArray], encode: Callable[[list[str]], list[bytes]],
                  divide: Callable[[str], tuple[str, ...]] = lambda word: (word,)):
         self.split, self.encode, self.divide = split, encode, divide
         self.known: dict[str, bytes] = {}
 
     def of(self, texts: pa.Array) -> Iterator[bytes]:
         for portion in in_portions(texts):
-            words = [self.split(text) for text in portion]
-            needed = set().union(*words)
-            if len(self.known) > WORDS_REMEMBERED:  # words of the present texts are likely to come again
-                self.known = {word: self.known[word] for word in needed if word in self.known}
-            parts = {word: self.divide(word) for word in needed.difference(self.known)}
-            new = list(set().union(*parts.values()).difference(self.known))
-            self.known.update(zip(new, self.encode(new)))
-            ids = self.known.__getitem__
-            self.known.update({word: b"".join(map(ids, its)) for word, its in parts.items() if its != (word,)})
-            for each in words:
-                yield b"".join(map(ids, each))
+            words = self.split(portion)
+            coded = words.values.dictionary_encode()
+            distinct = coded.dictionary.to_pylist()
+            self.learn(set(distinct))
+            ids = pa.array(map(self.known.__getitem__, distinct), pa.binary())
+            yield from joined(words.offsets, ids.take(coded.indices))
+
+    def learn(self, needed: set[str]) -> None:
+        """Encode the words that are not known yet."""
+        if len(self.known) > WORDS_REMEMBERED:  # words of the present texts are likely to come again
+            self.known = {word: self.known[word] for word in needed if word in self.known}
+        parts = {word: self.divide(word) for word in needed.difference(self.known)}
+        new = list(set().union(*parts.values()).difference(self.known))
+        self.known.update(zip(new, self.encode(new)))
+        ids = self.known.__getitem__
+        self.known.update({word: b"".join(map(ids, its)) for word, its in parts.items() if its != (word,)})
+
+
+def joined(offsets: pa.Array, parts: pa.Array) -> list[bytes]:
+    """The parts between each offset and the next one as one string."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"").to_pylist()
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:

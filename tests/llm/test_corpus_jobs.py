@@ -167,7 +167,7 @@ def test_sentence_pieces(docs):
     random.seed(4)
     parts = ["a", "the", " ", "  ", "\n", "é", "梦", "\0", "🎉", "▁", "aaaaa", "....", "2000", "<s>", "ation", " " * 40]
     for text in ("".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(500)):
-        ids = b"".join(sentencepieces.merge_words(sentencepieces.spaced_words(text), table))
+        ids = b"".join(sentencepieces.merge_words(sentencepieces.spaced_words([text]).values.to_pylist(), table))
         assert np.frombuffer(ids, "<i4").tolist() == model.encode(text)
 
 
