@@ -67,15 +67,15 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(slots, np.float32), float(np.log(share / (1 - share))))
-    lengths = np.array([len(x) for x in texts])
-    flat, of = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
-    held = np.bincount(flat, minlength=slots)
-    in_toxic = np.bincount(flat[toxic[of]], minlength=slots)
-    ratio = np.log((in_toxic + 1) / (toxic.sum() + 2)) - np.log((held - in_toxic + 1) / ((~toxic).sum() + 2))
-    ratio[(held < 3) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    value = (ratio[flat] / np.sqrt(lengths)[of]).astype(np.float32)
-    useful = value != 0
-    flat, of, value = flat[useful], of[useful], value[useful]
+    clean_counts, toxic_counts = counts = np.zeros((2, slots), np.int32)
+    for text, is_toxic in zip(texts, toxic):
+        counts[int(is_toxic), text] += 1
+    ratio = np.log((toxic_counts + 1) / (toxic.sum() + 2)) - np.log((clean_counts + 1) / ((~toxic).sum() + 2))
+    ratio[(clean_counts + toxic_counts < 3) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    useful = [text[ratio[text] != 0] for text in texts]  # the others are most of them: leave them out before joining
+    values = [(ratio[x] / np.sqrt(len(text))).astype(np.float32) for x, text in zip(useful, texts) if len(text)]
+    flat, value = np.concatenate(useful), np.concatenate(values)
+    of = np.repeat(np.arange(len(texts)), [len(x) for x in useful])
     weights, constant = np.zeros(slots), float(np.log(share / (1 - share)))
     mean, square = np.zeros(slots + 1), np.zeros(slots + 1)
     for step in range(1, STEPS + 1):  # Adam on all rows
