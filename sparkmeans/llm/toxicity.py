@@ -24,6 +24,7 @@ from sparkmeans.llm.frames import column
 TRAINING_ROWS = 6_000
 TRAINING_BYTES = 64 << 20
 TEXT_AT_ONCE = 1 << 20
+TEXTS_AT_ONCE = 1_000
 SIZES = (3, 4, 5)
 BITS = 18
 STEPS = 80
@@ -61,27 +62,39 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def fit(texts: Sequence[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
-    """Fit to the slots of each training text; without both classes the score is the share of toxic ones."""
+def fit(texts: Sequence[bytes], toxic: np.ndarray) -> ToxicityModel:
+    """Fit to the training texts; without both classes the score is the share of toxic ones.
+
+    N-grams are taken twice, to count them and then to keep the useful ones, since all of them together need many
+    times the texts' memory.
+    """
     slots = len(SIZES) << BITS
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(slots, np.float32), float(np.log(share / (1 - share))))
     clean_counts, toxic_counts = counts = np.zeros((2, slots), np.int32)
     for text, is_toxic in zip(texts, toxic):
-        counts[int(is_toxic), text] += 1
+        counts[int(is_toxic), ngram_slots(text)] += 1
     ratio = np.log((toxic_counts + 1) / (toxic.sum() + 2)) - np.log((clean_counts + 1) / ((~toxic).sum() + 2))
     ratio[(clean_counts + toxic_counts < 3) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    useful = [text[ratio[text] != 0] for text in texts]  # the others are most of them: leave them out before joining
-    values = [(ratio[x] / np.sqrt(len(text))).astype(np.float32) for x, text in zip(useful, texts) if len(text)]
-    flat, value = np.concatenate(useful), np.concatenate(values)
-    of = np.repeat(np.arange(len(texts)), [len(x) for x in useful])
+    useful, scale = [], np.zeros(len(texts))
+    for i, text in enumerate(texts):
+        held = ngram_slots(text)
+        useful.append(held[ratio[held] != 0])
+        scale[i] = 1 / np.sqrt(max(1, len(held)))
+    blocks = [slice(i, i + TEXTS_AT_ONCE) for i in range(0, len(texts), TEXTS_AT_ONCE)]
     weights, constant = np.zeros(slots), float(np.log(share / (1 - share)))
     mean, square = np.zeros(slots + 1), np.zeros(slots + 1)
     for step in range(1, STEPS + 1):  # Adam on all rows
-        total = constant + np.bincount(of, weights[flat] * value, minlength=len(texts))
-        error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - toxic) / len(texts)
-        slope = np.append(np.bincount(flat, error[of] * value, minlength=slots) + RIDGE * weights / len(texts), error.sum())
+        scaled, slope = weights * ratio, np.zeros(slots + 1)
+        for block in blocks:
+            flat, sizes = np.concatenate(useful[block]), [len(x) for x in useful[block]]
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            total = constant + scale[block] * np.bincount(of, scaled[flat], minlength=len(sizes))
+            error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - toxic[block]) / len(texts)
+            slope[:-1] += np.bincount(flat, (error * scale[block])[of], minlength=slots)
+            slope[-1] += error.sum()
+        slope[:-1] = slope[:-1] * ratio + RIDGE * weights / len(texts)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         change = STEP * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights, constant = weights - change[:-1], constant - change[-1]
@@ -97,14 +110,14 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     share = min(1.0, TRAINING_ROWS / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = docs.select(column(key).alias("id"), column(text).alias("text")).where("text IS NOT NULL").join(drawn, "id").select("text", "toxic")
-    slots, toxic, size = [], [], 0
+    texts, toxic, size = [], [], 0
     for row in rows.toLocalIterator():
-        slots.append(ngram_slots(row["text"].encode()))
+        texts.append(row["text"].encode())
         toxic.append(row["toxic"])
-        size += len(row["text"])
+        size += len(texts[-1])
         if size >= TRAINING_BYTES:
             break
-    return fit(slots, np.array(toxic, bool))
+    return fit(texts, np.array(toxic, bool))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", score: str = "score") -> DataFrame:
