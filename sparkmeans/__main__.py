@@ -3,7 +3,10 @@
 Clusters the comma-separated text files at ``<input>`` on the zero-based field positions given
 (one position: 1D rules, several: nD rules), writes every valid line with ``,<cluster id>``
 appended to ``<output>`` (ordered by cluster, then input order) and the model to
-``<output>_model``.  The output may not equal or lie inside the input.
+``<output>_model``.  The output may not equal, hold or lie inside the input.
+
+With ``--model <path>`` nothing is fitted: the lines get the clusters of a model saved by an earlier
+run with the same ``k`` and columns.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from sparkmeans.plans.labelled_files import cluster_lines
+from sparkmeans.plans.labelled_files import cluster_lines, label_new_lines
 from sparkmeans.session import build_session
 from sparkmeans.sources.lines import read_text_lines
 
@@ -23,6 +26,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("k", type=int, help="number of clusters")
     parser.add_argument("columns", type=int, nargs="+", help="zero-based field positions")
     parser.add_argument("--max-iter", type=int, default=300)
+    parser.add_argument("--model", default=None, help="label with this saved model instead of fitting one")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     if args.k < 1:
@@ -41,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = SparkSession.builder.appName("sparkmeans").getOrCreate()
     lines = read_text_lines(spark, args.input)
+    if args.model:
+        label_new_lines(spark, lines, args.columns, args.model, args.output, input_path=args.input)
+        return 0
     model, _ = cluster_lines(spark, lines, args.columns, args.k, args.output,
                              input_path=args.input, max_iter=args.max_iter)
     for cid, center in model.centers:

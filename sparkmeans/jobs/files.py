@@ -10,6 +10,7 @@ from sparkmeans.operators.features import valid_line_points
 from sparkmeans.plans.labelled_files import (
     check_output,
     cluster_lines,
+    label_new_lines,
     labelled_lines,
     sort_for_output,
     with_positions,
@@ -46,6 +47,17 @@ def cluster_place_lines_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cluster(spark, tables_dir, PLACES, COORDINATES, 6, "cluster_place_lines_nd")
 
 
+def label_lines_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a weather model (fields 2, 3, 4, k = 5), then label all reading lines from the saved copy.
+
+    This is how lines that arrive later get the clusters of an earlier run without a new fit.
+    """
+    out = job_output(spark, "label_lines_with_saved_model", tables_dir)
+    readings, source = lines(spark, tables_dir), input_path(tables_dir, READINGS)
+    cluster_lines(spark, readings, WEATHER, 5, out + "/first", input_path=source)
+    return label_new_lines(spark, readings, WEATHER, out + "/first_model", out + "/later", input_path=source)
+
+
 def write_labeled_lines(spark: SparkSession, lines_df: DataFrame, positions, centers, target: str,
                         source: str | None = None) -> DataFrame:
     """Label valid lines with a stored model, write them as ordered text and number them.

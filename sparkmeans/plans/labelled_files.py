@@ -22,7 +22,7 @@ from sparkmeans.operators.features import valid_line_points
 from sparkmeans.plans.fit import ClusterModel, fit, label
 from sparkmeans.session import checkpoint_dir, overlapping
 from sparkmeans.sources.lines import ORDER_COLUMNS
-from sparkmeans.sources.models import centers_frame
+from sparkmeans.sources.models import centers_frame, read_centers
 
 ORDER = list(ORDER_COLUMNS)
 
@@ -102,3 +102,29 @@ def cluster_lines(
     out = labelled.select("file_name", "byte_offset", "labeled_line", "cluster_id")
     write_text(sort_for_output(out), output_path)
     return model, out
+
+
+def label_new_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    positions: Sequence[int],
+    model_path: str,
+    output_path: str,
+    *,
+    input_path: str | None = None,
+) -> DataFrame:
+    """Label ``lines`` with a model that :func:`cluster_lines` saved, and write them as it does.
+
+    ``positions`` are the fields that the model was fitted on, in the same order.  Returns the
+    labelled rows ``(file_name, byte_offset, labeled_line, cluster_id)``.
+    """
+    check_output(output_path, input_path)
+    check_output(output_path, model_path)
+    centers = read_centers(spark, model_path)
+    if any(len(center) != len(positions) for _, center in centers):
+        raise ValueError(f"model {model_path!r} was not fitted on {len(positions)} fields")
+    points, names = valid_line_points(lines, positions)
+    labelled = labelled_lines(label(points, names, centers))
+    out = labelled.select("file_name", "byte_offset", "labeled_line", "cluster_id")
+    write_text(sort_for_output(out), output_path)
+    return out

@@ -6,7 +6,9 @@ silently pulled through the driver.
 
 Stores written by this module are Parquet folders partitioned by ``model_id``.  Saving a model
 overwrites only that model's partition with dynamic partition overwrite, so the other models are
-untouched and the replaced partition is swapped in by Spark's commit protocol.
+untouched and the replaced partition is swapped in by Spark's commit protocol.  A model without
+clusters is stored as one row without a cluster id, which replaces the earlier rows and which
+``read_store`` leaves out.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ MAX_CENTERS = 100_000
 MODEL_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType(), False),
-        T.StructField("cluster_id", T.IntegerType(), False),
-        T.StructField("center", T.ArrayType(T.DoubleType()), False),
+        T.StructField("cluster_id", T.IntegerType(), True),
+        T.StructField("center", T.ArrayType(T.DoubleType()), True),
         T.StructField("saved_at", T.TimestampType(), False),
     ]
 )
@@ -46,8 +48,8 @@ def load_centers(store: DataFrame, model_id: str, dim: int | None = None) -> Cen
 
     With ``dim`` only the first ``dim`` coordinates are kept (a 1D model's value is
     ``center[0]``) and rows that become equal count once.  Rows are returned as stored, even
-    when a cluster id repeats with another center; use :func:`check_centers` (or the model
-    validation job) to refuse such a model.  Raises ``ValueError`` when the model is missing
+    when a cluster id repeats with another center; use the model validation job to
+    find such a model.  Raises ``ValueError`` when the model is missing
     or has more than ``MAX_CENTERS`` rows, which would be too large to inline.
     """
     rows = model_rows(store, model_id).limit(MAX_CENTERS + 1).collect()
@@ -68,34 +70,30 @@ def load_centers(store: DataFrame, model_id: str, dim: int | None = None) -> Cen
     return sorted(centers, key=lambda ic: (ic[0], [(-1e308 if v is None else v) for v in ic[1]]))
 
 
-def check_centers(centers: Centers, name: str = "model") -> int:
-    """Validate centroids for scoring and return their common dimension."""
-    ids = [cid for cid, _ in centers]
-    if len(set(ids)) != len(ids):
-        raise ValueError(f"{name}: a cluster id has more than one center")
-    dims = {len(c) for _, c in centers}
-    if len(dims) != 1 or 0 in dims:
-        raise ValueError(f"{name}: centers have mixed or empty lengths")
-    for _, c in centers:
-        for v in c:
-            if v is None or v != v or v in (float("inf"), float("-inf")):
-                raise ValueError(f"{name}: non-finite coordinate")
-    return dims.pop()
-
-
 def centers_frame(spark: SparkSession, centers: Sequence[tuple[int, Sequence[float]]]) -> DataFrame:
     """The k centroids as a DataFrame ``(cluster_id INT, center ARRAY<DOUBLE>)``."""
     schema = "cluster_id int, center array<double>"
     return spark.createDataFrame([(int(i), [float(v) for v in c]) for i, c in centers], schema)
 
 
+def read_centers(spark: SparkSession, model_path: str) -> Centers:
+    """The centroids of a model that a whole-file job saved beside its output, by id."""
+    rows = spark.read.parquet(model_path).select("cluster_id", "center").collect()  # one row per cluster
+    return sorted((int(r["cluster_id"]), [float(v) for v in r["center"]]) for r in rows)
+
+
+def store_rows(spark: SparkSession, model_id: str, centers: Sequence[tuple[int, Sequence[float]]],
+               saved_at: datetime | None = None) -> DataFrame:
+    """One model as rows of the store."""
+    when = saved_at or datetime.now(timezone.utc)
+    rows = [(model_id, int(i), [float(v) for v in c], when) for i, c in centers]
+    return spark.createDataFrame(rows or [(model_id, None, None, when)], MODEL_SCHEMA)
+
+
 def save_model(spark: SparkSession, store_path: str, model_id: str,
                centers: Sequence[tuple[int, Sequence[float]]], saved_at: datetime | None = None) -> None:
     """Replace one model's rows in a partitioned store; other models are left as they are."""
-    when = saved_at or datetime.now(timezone.utc)
-    rows = [(model_id, int(i), [float(v) for v in c], when) for i, c in centers]
-    frame = spark.createDataFrame(rows, MODEL_SCHEMA)
-    write_store_partitions(frame, store_path)
+    write_store_partitions(store_rows(spark, model_id, centers, saved_at), store_path)
 
 
 def write_store_partitions(frame: DataFrame, store_path: str) -> None:
@@ -111,4 +109,5 @@ def write_store_partitions(frame: DataFrame, store_path: str) -> None:
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Read a partitioned store back with the stored column order."""
-    return spark.read.parquet(store_path).select("model_id", "cluster_id", "center", "saved_at")
+    rows = spark.read.parquet(store_path).where("cluster_id IS NOT NULL")
+    return rows.select("model_id", "cluster_id", "center", "saved_at")

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sparkmeans.jobs import fitting, models
+from sparkmeans.jobs import files, fitting, models
 from sparkmeans.jobs.sqltext import fld, num, valid_vector
 from sparkmeans.plans.labelled_files import cluster_lines
 from sparkmeans.sources.models import read_store, save_model, write_store_partitions
@@ -63,6 +63,23 @@ def test_save_replaces_only_one_model(spark, data_dir, scratch_dir):
     assert mine == [(0, [1.0]), (5, [2.0])]
 
 
+def test_an_empty_model_replaces_the_earlier_rows(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    save_model(spark, store, "a", [(0, [1.0])])
+    save_model(spark, store, "b", [(0, [2.0])])
+    save_model(spark, store, "a", [])
+    assert [(r["model_id"], r["center"]) for r in read_store(spark, store).collect()] == [("b", [2.0])]
+
+
+def test_saved_model_gives_the_labels_of_its_own_run(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    keys = ["file_name", "byte_offset", "labeled_line", "cluster_id"]
+    first = files.cluster_reading_lines_nd(spark, folder).select(keys)
+    later = files.label_lines_with_saved_model(spark, folder).select(keys)
+    assert first.count() > 0
+    assert first.exceptAll(later).isEmpty() and later.exceptAll(first).isEmpty()
+
+
 def test_save_model_replacing_job(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     store = models.save_model_replacing(spark, folder)

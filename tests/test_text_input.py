@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+
 from sparkmeans.__main__ import main
 from sparkmeans.sources.lines import read_text_lines, scan_lines
 
@@ -37,6 +39,20 @@ def test_command_line(spark, scratch_dir, capsys):
     assert "converged=True" in capsys.readouterr().out
 
 
+def test_command_line_labels_new_files_with_a_saved_model(spark, scratch_dir):
+    first, later = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "later")
+    os.makedirs(first)
+    os.makedirs(later)
+    write(os.path.join(first, "part.csv"), ["x,1,1", "y,2,2", "z,9,9", "w,10,10"])
+    write(os.path.join(later, "part.csv"), ["new,8,8", "other,0,1", "bad,,1"])
+    fitted, labelled = os.path.join(scratch_dir, "fitted"), os.path.join(scratch_dir, "labelled")
+    assert main([first, fitted, "2", "1", "2"]) == 0
+    assert main([later, labelled, "2", "1", "2", "--model", fitted + "_model"]) == 0
+    assert sorted(r["value"] for r in spark.read.text(labelled).collect()) == ["new,8,8,1", "other,0,1,0"]
+    with pytest.raises(ValueError):
+        main([later, os.path.join(scratch_dir, "one"), "2", "1", "--model", fitted + "_model"])
+
+
 def test_order_survives_split_files(spark, scratch_dir):
     src = os.path.join(scratch_dir, "big")
     os.makedirs(src)
