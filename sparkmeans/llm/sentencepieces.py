@@ -162,7 +162,8 @@ def encode_texts(docs: DataFrame, model_file: str, *, text: str = "text", ids: s
         words = remembered(f"{model_file} words", lambda: WordIds(spaced_words, partial(merge_words, table=table), table.divide))
         return id_lists([x + end for x in words.of(texts)])
 
-    return docs.withColumn(ids, encode(column(text)))
+    # Spark would encode again for each function that takes the ids, unless told that results may differ.
+    return docs.withColumn(ids, encode.asNondeterministic()(column(text)))
 
 
 def decode_ids(docs: DataFrame, model_file: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
