@@ -152,18 +152,29 @@ def spaced_words(texts: list[str]) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(marked, f"({SPACE}+)", r" \1"), " ")
 
 
+def ids_of(texts: pa.Array, model_file: str, end_id: int | None) -> pa.ListArray:
+    """The ids of each text, ``end_id`` last; a missing text is empty."""
+    end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
+    table = remembered(model_file, lambda: MergeTable(model_file))
+    words = remembered(f"{model_file} words", lambda: WordIds(spaced_words, partial(merge_words, table=table), table.divide))
+    return id_lists([x + end for x in words.of(texts)])
+
+
+def texts_of(ids: pa.ListArray, model_file: str) -> pa.Array:
+    """The text that each list of ids spells, without the space that encoding put in front."""
+    pieces = remembered(model_file, lambda: MergeTable(model_file)).texts
+    spelled = joined(ids.offsets, pieces.take(ids.values))
+    return pa.array([x.removeprefix(b" ").decode("utf-8", "replace") for x in spelled], pa.string())
+
+
 def encode_texts(docs: DataFrame, model_file: str, *, text: str = "text", ids: str = "ids", end_id: int | None = 2) -> DataFrame:
     """Add the text's ids as an array, ``end_id`` last; a missing text is empty."""
-    end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        table = remembered(model_file, lambda: MergeTable(model_file))
-        words = remembered(f"{model_file} words", lambda: WordIds(spaced_words, partial(merge_words, table=table), table.divide))
-        return id_lists([x + end for x in words.of(texts)])
+        return ids_of(texts, model_file, end_id)
 
-    # Spark would encode again for each function that takes the ids, unless told that results may differ.
-    return docs.withColumn(ids, encode.asNondeterministic()(column(text)))
+    return docs.withColumn(ids, encode(column(text)))
 
 
 def decode_ids(docs: DataFrame, model_file: str, *, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -171,19 +182,32 @@ def decode_ids(docs: DataFrame, model_file: str, *, ids: str = "ids", text: str
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        texts = remembered(model_file, lambda: MergeTable(model_file)).texts
-        lists = lists.fill_null([])
-        spelled = joined(lists.offsets, texts.take(lists.values))
-        return pa.array([x.removeprefix(b" ").decode("utf-8", "replace") for x in spelled], pa.string())
+        return texts_of(lists.fill_null([]), model_file)
 
     return docs.withColumn(text, decode(column(ids)))
 
 
+def encode_and_decode(docs: DataFrame, model_file: str, *, text: str = "text", ids: str = "ids", decoded: str = "decoded",
+                      end_id: int | None = 2) -> DataFrame:
+    """Add the text's ids and the text that they spell, in one pass.
+
+    With :func:`encode_texts` and :func:`decode_ids` in one query, Spark would encode each text twice.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        lists = ids_of(texts, model_file, end_id)
+        return pa.StructArray.from_arrays([lists, texts_of(lists, model_file)], ["ids", "decoded"])
+
+    result = both(column(text))
+    return docs.withColumns({ids: result["ids"], decoded: result["decoded"]})
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode all documents; ``$TOKENIZER_DIR`` holds the model.  Returns counts and digests."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, model_file).select("doc_id", "ids"), model_file)
+    decoded = encode_and_decode(docs, model_file)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
