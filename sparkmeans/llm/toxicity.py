@@ -63,14 +63,16 @@ class ToxicityModel:
 
 
 def fit(texts: Sequence[bytes], toxic: np.ndarray) -> ToxicityModel:
-    """Fit to the training texts; without both classes the score is the share of toxic ones.
+    """Fit to the training texts; without toxic ones every score is zero, without clean ones their share.
 
     N-grams are taken twice, to count them and then to keep the useful ones, since all of them together need many
     times the texts' memory.
     """
     slots = len(SIZES) << BITS
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    if not toxic.any() or toxic.all():
+    if not toxic.any():
+        return ToxicityModel(np.zeros(slots, np.float32), -np.inf)
+    if toxic.all():
         return ToxicityModel(np.zeros(slots, np.float32), float(np.log(share / (1 - share))))
     clean_counts, toxic_counts = counts = np.zeros((2, slots), np.int32)
     for text, is_toxic in zip(texts, toxic):
