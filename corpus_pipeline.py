@@ -30,13 +30,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are near each other, keep the one with the smallest id.
+    """Of each group of documents whose SimHash fingerprints are near each other, keep the one with the smallest id.
 
-    Documents that share an id stay or go together.
+    Ids may repeat, so a row is known by its id and text together, which are unique once exact copies are gone.
+    Rows without an id stay only where their whole group has none.
     """
-    groups = group_near_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    groups = group_near_duplicates(docs.select(row.alias("row"), "text"), key="row", shingle_words=3, max_bits=3)
+    kept = groups.where(F.col("row") == F.col("component_id")).select(F.col("row").alias("_kept"))
+    return docs.join(kept, row == F.col("_kept"), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
