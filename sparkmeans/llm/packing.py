@@ -4,9 +4,9 @@ How full the sequences get depends only on how many pieces there are of each len
 at most as many classes as a sequence has tokens.  The covering problem over it has one variable for
 each way to fill a sequence (a configuration), far too many to list.  It is solved by multiplicative weights:
 a class's weight falls as its pieces are covered; each round a knapsack dynamic program finds
-the most valuable configuration at these weights, which is used as often as whole pieces allow.
-What is left after the rounds is placed by best fit.  All of it works on counts, so it costs the
-same for a thousand documents as for a trillion.
+the most valuable configurations at these weights, and together the rounds cover all pieces with
+fractions of sequences.  These are rounded down, and what is left is placed by best fit.  Where best fit alone needs no
+more sequences, its plan is used.  All of it works on counts, so it costs the same for a thousand documents as for a trillion.
 
 Pieces then find their places by their rank among pieces of equal length.
 """
@@ -30,7 +30,9 @@ from sparkmeans.llm.frames import column, payload, stored, unpacked, with_rank
 from sparkmeans.llm.word_ids import WordIds, remembered
 
 PRICING_ROUNDS = 300
-LEARNING_RATE = 0.5
+LEARNING_RATE = 8.0
+ROUND_SHARE = 0.02  # of a length's pieces, covered by one round at most
+NEARLY_BEST = 0.005
 ASCII_SPACE = re.compile(r"[\t-\r]")
 ENDS_PLAINLY = re.compile(r"([^\W\d_]+)([.,;:!?*$%&]*)")
 
@@ -82,27 +84,64 @@ def split_into_pieces(docs: DataFrame, tokenizer_file: str, *, text: str = "text
     )
 
 
-def best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -> dict[int, int]:
-    """The most valuable multiset of lengths that fits, by dynamic programming over the room used."""
+def best_configurations(lengths: np.ndarray, values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each length the most valuable multiset that holds it and fits, by one dynamic program over the room used.
+
+    Returns the multisets' values, and their members as pairs of the length that a multiset is for and a member,
+    both as positions in ``lengths``.
+    """
     best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(1, capacity + 1):
         n = fitting[room]
-        best[room], last[room] = best[room - 1], -1
+        best[room] = best[room - 1]
         if n:
             total = best[room - lengths[:n]] + values[:n]
             top = total.argmax()
             if total[top] > best[room]:
                 best[room], last[room] = total[top], top
-    taken: dict[int, int] = defaultdict(int)
-    room = capacity
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-        else:
-            taken[int(lengths[last[room]])] += 1
-            room -= int(lengths[last[room]])
-    return taken
+    filled = np.maximum.accumulate(np.where(last >= 0, np.arange(capacity + 1), 0))
+    owner = np.arange(len(lengths))
+    owners, members, room = [owner], [owner], filled[capacity - lengths]
+    while (more := room > 0).any():
+        owner, room = owner[more], room[more]
+        owners.append(owner)
+        members.append(last[room])
+        room = filled[room - lengths[last[room]]]
+    return values + best[capacity - lengths], np.concatenate(owners), np.concatenate(members)
+
+
+def fractional_cover(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], float]]:
+    """Configurations and how often each is used, parts of a sequence included, to cover all pieces; the last priced come first.
+
+    A round uses the configurations that are nearly the most valuable, none of them so often that more than
+    ``ROUND_SHARE`` of a length's pieces are covered.
+    """
+    covered, cover = np.zeros(len(lengths)), []
+    for _ in range(PRICING_ROUNDS):
+        if covered.min() >= 1:
+            break
+        value, owner, member = best_configurations(lengths, lengths * np.exp(-LEARNING_RATE * covered), capacity)
+        good = value >= (1 - NEARLY_BEST) * value.max()
+        owner, member = owner[good[owner]], member[good[owner]]
+        pairs, each = np.unique(owner * len(lengths) + member, return_counts=True)
+        owner, member = np.divmod(pairs, len(lengths))
+        own = np.zeros(len(lengths))
+        own[owner[owner == member]] = each[owner == member]
+        times = np.where(own > 0, ROUND_SHARE * counts / np.maximum(own, 1), 0)
+        load = np.bincount(member, times[owner] * each, len(lengths)) / counts
+        slower = np.ones(len(lengths))
+        np.minimum.at(slower, owner, ROUND_SHARE / np.maximum(load[member], ROUND_SHARE))
+        times *= slower
+        covered += np.bincount(member, times[owner] * each, len(lengths)) / counts
+        cover.append((owner, member, each, times))
+    total: dict[tuple[tuple[int, int], ...], float] = {}
+    for owner, member, each, times in reversed(cover):
+        edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
+        for a, b in zip(edges, edges[1:]):
+            config = tuple(zip(lengths[member[a:b]].tolist(), each[a:b].tolist()))
+            total[config] = total.get(config, 0.0) + float(times[owner[a]])
+    return [(dict(config), times) for config, times in total.items()]
 
 
 def best_fit(left: dict[int, int], capacity: int) -> list[Configuration]:
@@ -142,29 +181,22 @@ def best_fit(left: dict[int, int], capacity: int) -> list[Configuration]:
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Configuration]:
     """Configurations (pieces of each length) with the number of sequences that use them."""
     left = {length: n for length, n in histogram.items() if n}
+    whole = [({capacity: 1}, left.pop(capacity))] if capacity in left else []
+    if not left:
+        return whole
+    plain = best_fit(left, capacity)
+    lengths = np.array(sorted(left))
+    if sum(times for _, times in plain) <= -(-sum(x * n for x, n in left.items()) // capacity):
+        return whole + plain  # no plan needs fewer
     plan: list[Configuration] = []
-    if left.get(capacity):
-        plan.append(({capacity: 1}, left.pop(capacity)))
-    weight = {length: 1.0 for length in left}
-    for _ in range(PRICING_ROUNDS):
-        if not left:
-            break
-        lengths = np.array(sorted(left))
-        values = lengths * np.array([weight[x] for x in lengths.tolist()])
-        config = {x: min(n, left[x]) for x, n in best_configuration(lengths, values, capacity).items()}
-        if sum(x * n for x, n in config.items()) < capacity:
-            # The histogram lacks pieces for another full sequence of this kind: cover the class later.
-            for x in config:
-                weight[x] *= np.exp(-LEARNING_RATE)
-            continue
-        times = min(left[x] // n for x, n in config.items())
-        plan.append((config, times))
-        for x, n in config.items():
-            weight[x] *= np.exp(-LEARNING_RATE * n * times / histogram[x])
-            left[x] -= n * times
-            if not left[x]:
-                del left[x]
-    return plan + best_fit(left, capacity)
+    for config, share in fractional_cover(lengths, np.array([left[x] for x in lengths.tolist()]), capacity):
+        times = min(int(share), *(left[x] // n for x, n in config.items()))
+        if times:
+            plan.append((config, times))
+            for x, n in config.items():
+                left[x] -= n * times
+    plan += best_fit({x: n for x, n in left.items() if n}, capacity)
+    return whole + min(plan, plain, key=lambda groups: sum(times for _, times in groups))
 
 
 def pack_pieces(pieces: DataFrame, *, length: str = "length", capacity: int = 4096) -> DataFrame:

@@ -154,6 +154,19 @@ def test_packing(docs, empty):
     assert packing.pack_pieces(packing.split_into_pieces(empty, file)).count() == 0
 
 
+@pytest.mark.parametrize("histogram, most", [
+    ({3072: 4000, 1024: 4000}, 4000),  # short pieces are needed beside the long ones
+    ({2100: 9000, 1500: 8000, 700: 9000, 500: 12000, 1300: 4000}, 12600),  # best fit needs 12950
+])
+def test_packing_plans_for_all_pieces(histogram, most):
+    plan, placed = packing.plan_sequences(histogram, 4096), Counter()
+    for config, times in plan:
+        assert sum(x * n for x, n in config.items()) <= 4096
+        placed.update({x: n * times for x, n in config.items()})
+    assert placed == histogram
+    assert sum(times for _, times in plan) <= most
+
+
 def test_sentence_pieces(docs):
     import sentencepiece
 
