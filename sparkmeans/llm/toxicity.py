@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmeans.llm.frames import column
+from sparkmeans.llm.frames import column, stored
 
 TRAINING_ROWS = 6_000
 TRAINING_BYTES = 64 << 20
@@ -106,19 +106,23 @@ def fit(texts: Sequence[bytes], toxic: np.ndarray) -> ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Train on labelled documents: all of them, or a sample by hash of about ``TRAINING_ROWS``.
 
-    Reading stops after ``TRAINING_BYTES`` of text.  Rows without a key, text or label are skipped.
+    Drawn texts are taken in the order of their keys' hashes, wherever they lie, as long as they fit into
+    ``TRAINING_BYTES``; one that doesn't is passed over.  Rows without a key, text or label are skipped.
     """
     known = labels.select(column(key).alias("id"), (column(label) > 0).alias("toxic")).where("id IS NOT NULL AND toxic IS NOT NULL")
     share = min(1.0, TRAINING_ROWS / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = docs.select(column(key).alias("id"), column(text).alias("text")).where("text IS NOT NULL").join(drawn, "id").select("text", "toxic")
-    texts, toxic, size = [], [], 0
-    for row in rows.toLocalIterator():
+    drawn = known.withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(1 << 30))).where(F.col("draw") < int(share * (1 << 30)))
+    rows = stored(docs.select(column(key).alias("id"), column(text).alias("text")).where("text IS NOT NULL").join(drawn, "id").select("draw", "text", "toxic"))
+    fitting, room = [], TRAINING_BYTES
+    for draw, size in rows.groupBy("draw").agg(F.sum(F.octet_length("text"))).orderBy("draw").collect():
+        if size <= room:
+            fitting.append((draw,))
+            room -= size
+    taken = rows.join(F.broadcast(docs.sparkSession.createDataFrame(fitting, "draw long")), "draw")
+    texts, toxic = [], []
+    for row in taken.select("text", "toxic").toLocalIterator():
         texts.append(row["text"].encode())
         toxic.append(row["toxic"])
-        size += len(texts[-1])
-        if size >= TRAINING_BYTES:
-            break
     return fit(texts, np.array(toxic, bool))
 
 

@@ -240,3 +240,13 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert sum((r["score"] >= 0.3) == (r["toxic"] == 1) for r in scored) >= 98
     odd = spark.createDataFrame([(None,), ("",)], "text string")
     assert all(0 <= r["score"] <= 1 for r in toxicity.with_toxicity(odd, toxicity.train(empty, table.limit(0).select("doc_id", "toxic"))).collect())
+
+
+def test_toxicity_sample_passes_over_what_does_not_fit(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "TRAINING_BYTES", 1000)
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: seen.extend(texts))
+    rows = [(0, "long " * 1000, 0), *((i, f"text {i}", i % 2) for i in range(1, 60))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert sorted(seen) == sorted(text.encode() for _, text, _ in rows[1:])
