@@ -6,8 +6,9 @@ travels as one packed string to its minimiser's bucket instead of window by wind
 sorted by hash, neighbours are compared word for word, and each window is judged by the smallest
 document that holds it.
 
-Pairs of short words, which are common, become minimisers only where there is no other pair, so that no bucket gets
-too large.  Of equal stretches in the documents that a task reads together only the first document's travel;
+Pairs of short words, which are common, become minimisers only where there is no other pair.  Texts from one template can
+still share a minimiser in most of their windows, so the buckets' sizes are summed beforehand.  The windows of one over
+``BUCKET_BYTES`` travel one by one and are spread by a hash of all their words, which keeps equal ones together.  Of equal stretches in the documents that a task reads together only the first document's travel;
 the others are already known to repeat it.
 """
 
@@ -27,6 +28,7 @@ from sparkmeans.llm.word_hashes import hash_words, mixed
 WINDOW = 13
 TEXT_AT_ONCE = 3 << 20
 TEXT_PER_BUCKET = 6 << 20
+BUCKET_BYTES = 48 << 20
 COMMON_PAIR_BYTES = 10
 ZSTD_LEVEL = 6
 PLACE = np.dtype([("id", "<i8"), ("mark", "<i4"), ("word", "<i4"), ("windows", "<i4")])
@@ -55,12 +57,16 @@ def find_stretches(hashes: np.ndarray, lengths: np.ndarray, text: np.ndarray) ->
     return least[windows[first]], windows[first], np.diff(first, append=len(windows))
 
 
-def pack_stretches(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """For each portion of texts and bucket, one row with the stretches that belong there.
+def window_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of all words of each window, given its first word."""
+    key = np.zeros(len(first), np.uint64)
+    for i in range(WINDOW):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + hashes[first + i]
+    return key
 
-    ``packed`` holds those to be judged: their places, then their words.  ``repeats`` holds the places of
-    those that repeat a stretch of a smaller document in the same portion.
-    """
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Texts of about ``TEXT_AT_ONCE`` bytes together, smallest ids first, with their ids and marks."""
     for batch in batches:
         batch = batch.take(pa.array(np.argsort(batch["id"].to_numpy(), kind="stable")))
         ids, marks = batch["id"].to_numpy(), batch["mark"].to_numpy()
@@ -68,11 +74,36 @@ def pack_stretches(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
         begin = 0
         while begin < len(ids):
             end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + TEXT_AT_ONCE)))
-            yield _pack([t.as_buffer().to_pybytes() for t in batch["text"].slice(begin, end - begin)], ids[begin:end], marks[begin:end], buckets)
+            yield [t.as_buffer().to_pybytes() for t in batch["text"].slice(begin, end - begin)], ids[begin:end], marks[begin:end]
             begin = end
 
 
-def _pack(texts: list[bytes], ids: np.ndarray, marks: np.ndarray, buckets: int) -> pa.RecordBatch:
+def measure_buckets(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each portion of texts and bucket, the bytes of its stretches, and of their windows one by one."""
+    for texts, _, _ in portions(batches):
+        words = [text.split() for text in texts]
+        hashes, starts, ends = hash_words(b"\n".join(b" ".join(each) for each in words if each))
+        least, first, windows = find_stretches(hashes, ends - starts, np.repeat(np.arange(len(texts)), [len(each) for each in words]))
+        if len(first):
+            before = np.append(0, np.cumsum(ends[WINDOW - 1 :] - starts[: 1 - WINDOW] + PLACE.itemsize))
+            bucket, at = np.unique(mixed(least) % np.uint64(buckets), return_inverse=True)
+            size = np.bincount(at, ends[first + windows + WINDOW - 2] - starts[first] + PLACE.itemsize)
+            apart = np.bincount(at, before[first + windows] - before[first])
+            yield pa.record_batch({"bucket": bucket.astype(np.int64), "size": size.astype(np.int64), "apart": apart.astype(np.int64)})
+
+
+def pack_stretches(batches: Iterator[pa.RecordBatch], buckets: int, large: np.ndarray, more: int) -> Iterator[pa.RecordBatch]:
+    """For each portion of texts and bucket, one row with the stretches that belong there.
+
+    ``packed`` holds those to be judged: their places, then their words.  ``repeats`` holds the places of
+    those that repeat a stretch of a smaller document in the same portion.  Windows of the ``large`` buckets go to ``more``
+    others instead.
+    """
+    for texts, ids, marks in portions(batches):
+        yield _pack(texts, ids, marks, buckets, large, more)
+
+
+def _pack(texts: list[bytes], ids: np.ndarray, marks: np.ndarray, buckets: int, large: np.ndarray, more: int) -> pa.RecordBatch:
     words = [text.split() for text in texts]
     counts = np.fromiter(map(len, words), np.int64, len(words))
     data = b"\n".join(b" ".join(each) for each in words if each)
@@ -80,6 +111,15 @@ def _pack(texts: list[bytes], ids: np.ndarray, marks: np.ndarray, buckets: int)
     text = np.repeat(np.arange(len(texts)), counts)
     least, first, windows = find_stretches(hashes, ends - starts, text)
     bucket = (mixed(least) % np.uint64(buckets)).astype(np.int64)
+    apart = np.isin(bucket, large)
+    if apart.any():
+        each = windows[apart]
+        single = np.repeat(first[apart] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        spread = buckets + (mixed(window_keys(hashes, single)) % np.uint64(more)).astype(np.int64)
+        first, windows = np.append(first[~apart], single), np.append(windows[~apart], np.ones_like(single))
+        bucket = np.append(bucket[~apart], spread)
+        in_text = np.argsort(first, kind="stable")
+        first, windows, bucket = first[in_text], windows[in_text], bucket[in_text]
     places = np.empty(len(first), PLACE)
     places["id"], places["mark"], places["windows"] = ids[text[first]], marks[text[first]], windows
     places["word"] = first - (np.cumsum(counts) - counts)[text[first]]
@@ -87,7 +127,7 @@ def _pack(texts: list[bytes], ids: np.ndarray, marks: np.ndarray, buckets: int)
     seen: dict[bytes, int] = {}
     repeat = np.fromiter((seen.setdefault(s, i) < i for s, i in zip(strings, places["id"].tolist())), bool, len(strings))
     order = np.argsort(bucket, kind="stable")
-    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets + more))
     codec = pa.Codec("zstd", compression_level=ZSTD_LEVEL)
     packed, repeats = [], []
     for a, b in zip(edges, edges[1:]):
@@ -119,9 +159,7 @@ def judge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     nth = np.arange(len(stretch)) - np.repeat(np.cumsum(place["windows"]) - place["windows"], place["windows"])
     words = place["windows"].astype(np.int64) + WINDOW - 1
     word = (np.cumsum(words) - words)[stretch] + nth
-    key = np.zeros(len(word), np.uint64)
-    for i in range(WINDOW):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + hashes[word + i]
+    key = window_keys(hashes, word)
     ids = place["id"][stretch]
     order = np.lexsort((ids, key))
     group = np.flatnonzero(np.diff(key[order], prepend=key[order][:1] + np.uint64(1)))
@@ -160,7 +198,10 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
                         F.octet_length(column(text)).alias("size")).where("id IS NOT NULL AND text IS NOT NULL")
     size = texts.agg(F.sum("size")).first()[0] or 0
     buckets = int(size // TEXT_PER_BUCKET + 1)
-    sent = texts.mapInArrow(lambda batches: pack_stretches(batches, buckets), "bucket long, packed binary, repeats binary")
+    sizes = texts.mapInArrow(lambda batches: measure_buckets(batches, buckets), "bucket long, size long, apart long")
+    over = sizes.groupBy("bucket").agg(F.sum("size").alias("size"), F.sum("apart").alias("apart")).where(F.col("size") > BUCKET_BYTES).collect()
+    large, more = np.array([r["bucket"] for r in over], np.int64), sum(r["apart"] for r in over) // TEXT_PER_BUCKET + 1
+    sent = texts.mapInArrow(lambda batches: pack_stretches(batches, buckets, large, more), "bucket long, packed binary, repeats binary")
     spans = sent.groupBy("bucket").applyInPandas(judge_bucket, SPAN)
     by_text = spans.groupBy("id", "mark").agg(F.sort_array(F.collect_set(F.struct("first", "until"))).alias("spans"))
 

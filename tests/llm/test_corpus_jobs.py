@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkmeans.llm import (
@@ -68,7 +69,10 @@ def test_exact_duplicates(docs, empty, monkeypatch):
     assert exact_dedup.mark_exact_duplicates(empty).count() == 0
 
 
-def test_passages(docs, empty):
+@pytest.mark.parametrize("bucket_bytes", [passage_dedup.BUCKET_BYTES, 1000])
+def test_passages(docs, empty, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(passage_dedup, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(passage_dedup, "TEXT_PER_BUCKET", 20_000)
     smallest, expected = {}, []
     rows = [(i, (text or "").encode().split()) for i, text in texts()]
     for i, words in rows:
@@ -88,6 +92,20 @@ def test_passages(docs, empty):
     assert passage_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_common_minimiser_is_spread():
+    random.seed(9)
+    value = lambda: f"{random.randrange(10**4):04d}"  # too short to give a minimiser beside the fixed pair
+    lines = [" ".join([*(value() for _ in range(6)), "alpha", "omega", *(value() for _ in range(6))]) for _ in range(4000)]
+    texts = [line.encode() for line in lines]
+    batch = pa.record_batch({"id": np.arange(4000), "mark": np.zeros(4000, np.int32), "text": pa.array(lines), "size": [len(t) for t in texts]})
+    sizes = pa.Table.from_batches(passage_dedup.measure_buckets(iter([batch]), 8)).to_pandas().groupby("bucket").sum()
+    over = sizes[sizes["size"] > 100_000]
+    assert len(over) == 1
+    rows = pa.Table.from_batches(passage_dedup.pack_stretches(iter([batch]), 8, over.index.to_numpy(), 10)).to_pandas()
+    held = {b: int.from_bytes(p[4:8], "little") for b, p in zip(rows["bucket"], rows["packed"])}
+    assert len(held) >= 10 and max(held.values()) < 150_000 < over["size"].max()
+
+
 def test_simhash_links_close_fingerprints(spark, docs, empty):
     random.seed(5)
     centres = [random.getrandbits(64) for _ in range(150)]
