@@ -242,6 +242,16 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_by_version_and_short_notices(spark):
+    gpl = licenses.NOTICES["GPL-2.0"]
+    full = {name: licenses.templates()[name][-1] for name in ("LGPL-2.1", "BSD-2-Clause")}
+    rows = [(1, "Licensed under CC BY 4.0."), (2, "by me. All rights reserved."), (3, f"so: {gpl[0]} and more"), (4, gpl[1]), (5, full["LGPL-2.1"]),
+            (6, full["BSD-2-Clause"].replace("All rights reserved", ""))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    names = {(r["doc_id"], r["license"]) for r in found}
+    assert names == {(1, "CC-BY-4.0"), (2, "LicenseRef-All-Rights-Reserved"), (3, "GPL-2.0"), (4, "GPL-2.0"), (5, "LGPL-2.1"), (6, "BSD-2-Clause")}
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     random.seed(6)
     plain = ["mira", "tolen", "vasku", "peridon", "halem", "ostri", "quenna", "ibal"]
