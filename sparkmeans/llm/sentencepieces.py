@@ -6,7 +6,9 @@ pair of that rank, all words at once; words without a pair that the vocabulary
 knows leave the arrays.  The order of merges within a word is that of the library, so the ids are too.
 
 A repeated pair is merged everywhere in a word at once where that can't change the outcome: when every
-merge that the new piece could take part in ranks behind it.
+merge that the new piece could take part in ranks behind it.  Other pairs merge one by one, and in a word of
+``LONG_WORD`` symbols or more, such as a long run of spaces, that many rounds would each pass over the
+whole word.  Those words keep their pairs in a queue by rank and place instead, with the same merges.
 
 For models of type BPE with byte fallback, identity normalisation and a dummy prefix, whose pieces
 have spaces only at their start.
@@ -14,6 +16,7 @@ have spaces only at their start.
 
 from __future__ import annotations
 
+import heapq
 import os
 from functools import partial
 
@@ -29,6 +32,7 @@ from sparkmeans.llm.word_ids import WordIds, id_lists, joined, remembered
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
+LONG_WORD = 2_000
 SHIFT = np.int64(1 << 21)  # above every symbol: pieces, then characters that are no piece
 
 
@@ -84,6 +88,40 @@ class MergeTable:
         return np.where(self.keys[at] == key, self.merged[at], -1)
 
 
+def merge_long_word(symbols: list[int], table: MergeTable) -> list[int]:
+    """The symbols of one word after all merges, each merge taken from a queue in its order."""
+    n = len(symbols)
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    known: dict[tuple[int, int], tuple[int, int]] = {}
+
+    def merge_of(left: int, right: int) -> tuple[int, int]:
+        """The rank of a pair and the piece that it becomes."""
+        if (left, right) not in known:
+            piece = int(table.pairs(np.array([left]), np.array([right]))[0])
+            known[left, right] = (NO_PAIR if piece < 0 else int(table.rank[piece]), piece)
+        return known[left, right]
+
+    queue = []
+    for i in range(n - 1):
+        rank = merge_of(symbols[i], symbols[i + 1])[0]
+        if rank != NO_PAIR:
+            queue.append((rank, i, symbols[i], symbols[i + 1]))
+    heapq.heapify(queue)
+    while queue:
+        _, i, left, right = heapq.heappop(queue)
+        j = after[i]
+        if symbols[i] != left or j >= n or symbols[j] != right:
+            continue  # one of the two has merged with another since
+        symbols[i], symbols[j] = merge_of(left, right)[1], -1
+        after[i] = after[j]
+        if after[j] < n:
+            before[after[j]] = i
+        for a, b in ((before[i], i), (i, after[i])):
+            if a >= 0 and b < n and (rank := merge_of(symbols[a], symbols[b])[0]) != NO_PAIR:
+                heapq.heappush(queue, (rank, a, symbols[a], symbols[b]))
+    return [s for s in symbols if s >= 0]
+
+
 def merge_words(words: list[str], table: MergeTable) -> list[bytes]:
     """Ids of each word as little-endian 32-bit integers."""
     if not any(words):
@@ -93,6 +131,15 @@ def merge_words(words: list[str], table: MergeTable) -> list[bytes]:
     symbols = table.symbol_of[points]
     word = np.repeat(np.arange(len(words)), lengths)
     done_symbols, done_words = [], []
+    long_words = np.flatnonzero(lengths >= LONG_WORD)
+    if len(long_words):
+        bounds = np.cumsum(lengths)
+        for i in long_words:
+            merged = merge_long_word(symbols[bounds[i] - lengths[i] : bounds[i]].tolist(), table)
+            done_symbols.append(np.array(merged, np.int64))
+            done_words.append(np.full(len(merged), i))
+        short = lengths[word] < LONG_WORD
+        symbols, word = symbols[short], word[short]
 
     def look_up(at: np.ndarray) -> None:
         """Find what the symbols at these places merge into with the next symbol."""
