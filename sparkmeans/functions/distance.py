@@ -15,8 +15,9 @@ cluster id win equal distances (labelling and nD training); ``ties="highest"`` l
 id win (1D training).
 
 For models of up to ``UNROLL_LIMIT`` coordinates the expression is unrolled into literals and
-compiles into whole-stage code.  Larger models are passed as one literal array and scanned with
-higher-order functions, which keeps the plan size constant in k.
+compiles into whole-stage code.  Plans would grow with larger models: those are searched by their
+coordinate sums (see :mod:`sparkmeans.functions.search`), which takes logarithmic time a row, with equal
+results.  For ``sq_euclidean`` they are scanned as one literal array.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmeans.functions.search import nearest_by_search
+
 METRICS = ("sum_diff", "sq_euclidean")
 UNROLL_LIMIT = 512
 
@@ -71,7 +74,9 @@ def nearest_expr(
     sign = 1 if ties == "lowest" else -1
     if len(centers) * len(features) <= UNROLL_LIMIT:
         return _nearest_unrolled(features, centers, metric, ties)
-    best = _nearest_by_scan(features, centers, metric, sign)
+    if metric == "sum_diff":
+        return nearest_by_search(features, centers, ties)
+    best = _nearest_by_scan(features, centers, sign)
     return F.struct(
         best["distance"].alias("distance"),
         (best["key"] * F.lit(sign)).cast("int").alias("cluster_id"),
@@ -156,11 +161,12 @@ def with_nearest(
     usable_centers = [(cid, list(c)[:d]) for cid, c in centers if usable(c, d)]
     names = list(df.columns)
     if not usable_centers or len(usable_centers) * d > UNROLL_LIMIT:
-        best = nearest_expr([F.col(f) for f in features], centers, metric, ties)
-        cols = [best["cluster_id"].alias(cluster_col)]
+        # The pair is a column of its own, so that no search runs once for each of its fields.
+        best = df.select("*", nearest_expr([F.col(f) for f in features], centers, metric, ties).alias("_nearest"))
+        cols = [F.col("_nearest.cluster_id").alias(cluster_col)]
         if distance_col:
-            cols.append(best["distance"].alias(distance_col))
-        return df.select("*", *cols)
+            cols.append(F.col("_nearest.distance").alias(distance_col))
+        return best.select(*[F.col(n) for n in names], *cols)
     ordered = sorted(usable_centers, key=lambda ic: int(ic[0]), reverse=(ties == "highest"))
     dist_names = [f"_dist{j}" for j in range(len(ordered))]
     exprs = [
@@ -181,7 +187,7 @@ def with_nearest(
     return staged.select(*[F.col(n) for n in names], *cols)
 
 
-def _nearest_by_scan(features: Sequence[Column], centers: Centers, metric: str, sign: int) -> Column:
+def _nearest_by_scan(features: Sequence[Column], centers: Centers, sign: int) -> Column:
     model = F.array(
         *[
             F.struct(
@@ -194,9 +200,6 @@ def _nearest_by_scan(features: Sequence[Column], centers: Centers, metric: str,
     x = F.array(*features)
 
     def dist(m: Column) -> Column:
-        if metric == "sum_diff":
-            diffs = F.zip_with(m["center"], x, lambda a, b: a - b)
-            return F.abs(F.aggregate(diffs, F.lit(0.0), lambda s, v: s + v))
         diffs = F.zip_with(m["center"], x, lambda a, b: (a - b) * (a - b))
         return F.aggregate(diffs, F.lit(0.0), lambda s, v: s + v)
 

@@ -1,8 +1,7 @@
 """The model store: rows ``(model_id, cluster_id, center ARRAY<DOUBLE>, saved_at)``.
 
-A model is small (one row per cluster), so it is collected to the driver and inlined into the
-scoring expression.  ``MAX_CENTERS`` bounds that size: a larger model is refused rather than
-silently pulled through the driver.
+A model has one row per cluster, so its size follows from k and not from the data.  It is read by the
+driver and travels to the tasks that score rows.
 
 Stores written by this module are Parquet folders partitioned by ``model_id``.  Saving a model
 overwrites only that model's partition with dynamic partition overwrite, so the other models are
@@ -20,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_CENTERS = 100_000
-
 MODEL_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType(), False),
@@ -49,14 +46,11 @@ def load_centers(store: DataFrame, model_id: str, dim: int | None = None) -> Cen
     With ``dim`` only the first ``dim`` coordinates are kept (a 1D model's value is
     ``center[0]``) and rows that become equal count once.  Rows are returned as stored, even
     when a cluster id repeats with another center; use the model validation job to
-    find such a model.  Raises ``ValueError`` when the model is missing
-    or has more than ``MAX_CENTERS`` rows, which would be too large to inline.
+    find such a model.  Raises ``ValueError`` when the model is missing.
     """
-    rows = model_rows(store, model_id).limit(MAX_CENTERS + 1).collect()
+    rows = model_rows(store, model_id).collect()
     if not rows:
         raise ValueError(f"model {model_id!r} not found")
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"model {model_id!r} has more than {MAX_CENTERS} centroids")
     seen = set()
     centers = []
     for r in rows:
