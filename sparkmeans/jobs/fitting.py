@@ -29,6 +29,7 @@ from sparkmeans.plans.fit import (
     labelling_costs,
     materialize,
 )
+from sparkmeans.plans.fit_log import fit_with_log
 from sparkmeans.plans.minibatch import fit_minibatch
 from sparkmeans.session import job_output
 from sparkmeans.sources.models import centers_frame, save_model
@@ -189,19 +190,14 @@ def k_sweep_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_fit_from_model_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart the nD fit from the centroids saved as weather3_k5_v1 and run to the stop rule.
 
-    The model is saved after every round (so a stop can resume from the last saved round) and
-    replaced by the final one at the end.
+    Every round is saved, and a run after a stop goes on with the next one.  The final model is saved in
+    the job's store.
     """
     df, names = weather_points(spark, tables_dir)
     start = centers_of(spark, tables_dir, "weather3_k5_v1", 3)
-    store = job_output(spark, "resume_fit_from_model_nd", tables_dir) + "/models"
-    model_id = "weather3_k5_resumed"
-
-    def keep(step) -> None:
-        save_model(spark, store, model_id, step.centers)
-
-    model = fit(df, names, None, None, train_ties="lowest", init=start, on_round=keep)
-    save_model(spark, store, model_id, model.centers)
+    out = job_output(spark, "resume_fit_from_model_nd", tables_dir)
+    model = fit_with_log(df, names, None, None, out + "/rounds", train_ties="lowest", init=start)
+    save_model(spark, out + "/model_versions", "weather3_k5_resumed", model.centers)
     return model.to_frame(spark)
 
 

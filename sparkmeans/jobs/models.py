@@ -12,7 +12,7 @@ from sparkmeans.jobs.fitting import fit_lines_1d
 from sparkmeans.operators.assign import assign_nearest
 from sparkmeans.operators.features import valid_line_points
 from sparkmeans.session import job_output
-from sparkmeans.sources.models import read_store, store_rows, write_store_partitions
+from sparkmeans.sources.models import read_store, store_rows, write_store
 
 # Problem codes of a stored model.
 MIXED_LENGTH = "mixed_length"
@@ -98,15 +98,15 @@ def save_model_replacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the 1D temperature model (k = 4) and save it as temp_k4_v2, replacing earlier rows.
 
     The job keeps a store of its own, so the given model table is never modified.  Once the fit has
-    ended, one write brings in the other models and the new one, so a reader meets the earlier
-    model until then.  The whole store is returned.
+    ended, the store is written anew with the other models and the new one, and readers are switched to
+    it in one step.  The whole store is returned.
     """
     store_path = job_output(spark, "save_model_replacing", tables_dir) + "/model_store"
     df, names = valid_line_points(lines(spark, tables_dir), TEMPERATURE)
     model = fit_lines_1d(df, names, 4)
     fitted = store_rows(spark, "temp_k4_v2", model.centers, datetime.now(timezone.utc))
     others = models(spark, tables_dir).where("model_id <> 'temp_k4_v2'")
-    write_store_partitions(others.unionByName(fitted), store_path)
+    write_store(others.unionByName(fitted), store_path)
     return read_store(spark, store_path)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sparkmeans.jobs.common import PROFILE_DIM, PROFILES, centers_of
 from sparkmeans.operators.assign import assign_nearest
 from sparkmeans.operators.features import valid_array_points
-from sparkmeans.plans.fit import fit, label, materialize
+from sparkmeans.plans.fit import fit, label
 from sparkmeans.session import job_output
 from sparkmeans.sources.models import save_model
 from sparkmeans.sources.tables import read_table
+from sparkmeans.sources.versions import read_current, write_version
 from sparkmeans.jobs.sqltext import sum_diff as _sum_diff, valid_vector as _valid_vector
 
 
@@ -31,7 +32,7 @@ def cluster_profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     df, names = valid_array_points(read_table(spark, tables_dir, PROFILES), "features", PROFILE_DIM)
     model = fit(df, names, 8, ["profile_id"], train_ties="lowest")
     out = job_output(spark, "cluster_profile_vectors", tables_dir)
-    save_model(spark, out + "/models", "profile_k8", model.centers)
+    save_model(spark, out + "/model_versions", "profile_k8", model.centers)
     labelled = label(df.select("profile_id", *names), names, model).select("profile_id", "cluster_id")
     labelled.write.mode("overwrite").parquet(out + "/labels")
     return spark.read.parquet(out + "/labels")
@@ -60,33 +61,22 @@ def latest_profiles(rows: DataFrame) -> DataFrame:
 def upsert_current_profiles(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge new profile rows into the current-profiles table at ``table_path`` by key.
 
-    Beside the table a versions table keeps the distinct (key, profile_id) pairs ever merged, so
+    Beside the table another one keeps the distinct (key, profile_id) pairs ever merged, so
     ``versions`` counts each recomputation once however often the same rows are merged again.
-    Both merged states are checkpointed before their tables are rewritten, so a rewrite never
-    reads the files it replaces.  Reruns and late rows converge to the same table.
+    Each table is replaced in one step, and a run that stops between the two is made good by the next one with the
+    same rows.  Reruns and late rows converge to the same table.
     """
-    from pyspark.sql.utils import AnalysisException
-
-    versions_path = table_path.rstrip("/") + "_versions"
-    new_rows = updates.select(*KEY, "computed_at", "profile_id", "features")
-    new_ids = updates.select(*KEY, "profile_id")
-    try:
-        current = spark.read.parquet(table_path).select(*KEY, "computed_at", "profile_id", "features")
-        known = spark.read.parquet(versions_path).select(*KEY, "profile_id")
-        rows, ids = current.unionByName(new_rows), known.unionByName(new_ids)
-    except AnalysisException:
-        rows, ids = new_rows, new_ids
-    all_ids, release_ids = materialize(ids.distinct(), spread=False)
-    latest, release_latest = materialize(latest_profiles(rows), spread=False)
-    try:
-        counts = all_ids.groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"))
-        merged = latest.join(counts, KEY)
-        all_ids.write.mode("overwrite").parquet(versions_path)
-        merged.write.mode("overwrite").parquet(table_path)
-    finally:
-        release_latest()
-        release_ids()
-    return spark.read.parquet(table_path)
+    ids_path = table_path.rstrip("/") + "_ids"
+    rows, ids = updates.select(*KEY, "computed_at", "profile_id", "features"), updates.select(*KEY, "profile_id")
+    current, known = read_current(spark, table_path), read_current(spark, ids_path)
+    if known is not None:
+        ids = known.unionByName(ids)
+    if current is not None:
+        rows = current.select(*rows.columns).unionByName(rows)
+    write_version(ids.distinct(), ids_path)
+    counts = read_current(spark, ids_path).groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"))
+    write_version(latest_profiles(rows).join(counts, KEY), table_path)
+    return read_current(spark, table_path)
 
 
 def merge_recomputed_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

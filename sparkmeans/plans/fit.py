@@ -126,11 +126,13 @@ def fit(
     shard: str | None = None,
     init: Centers | None = None,
     on_round: Callable[[Round], None] | None = None,
+    done: Sequence[Round] = (),
 ) -> ClusterModel:
     """Fit centroids to the valid ``points`` (every feature column non-NULL and finite).
 
     ``init`` starts from given centroids instead of seeding (resuming a stopped fit).
-    ``on_round`` is called after every round, e.g. to save the model so a stop can resume.
+    ``on_round`` is called with the first centroids and after every round, e.g. to save them, and
+    ``done`` holds the rounds that an earlier, stopped run has saved: the fit goes on after the last.
     """
     features = list(features)
     if not features:
@@ -145,7 +147,7 @@ def fit(
     compressed, release = materialize(compress_points(points, features, order_by if init is None else None, shard))
     try:
         return fit_reduced(compressed, features, k, metric=metric, train_ties=train_ties, tol=tol,
-                           max_iter=max_iter, shard=shard, init=init, on_round=on_round)
+                           max_iter=max_iter, shard=shard, init=init, on_round=on_round, done=done)
     finally:
         release()
 
@@ -162,22 +164,28 @@ def fit_reduced(
     shard: str | None = None,
     init: Centers | None = None,
     on_round: Callable[[Round], None] | None = None,
+    done: Sequence[Round] = (),
 ) -> ClusterModel:
     """The fit over a table made by :func:`compress_points` (reusable across several fits)."""
     features = list(features)
-    if init is not None:
+    if done:
+        centers = done[-1].centers
+    elif init is not None:
         centers = [(int(i), [float(v) for v in c]) for i, c in init]
     else:
         if k is None or k < 1:
             raise ValueError("k must be at least 1")
         centers = seeds_from_compressed(compressed, features, k, shard)
-    history = [Round(0, centers, None)]
+    history = list(done) or [Round(0, centers, None)]
+    if on_round is not None and not done:
+        on_round(history[0])
     if not centers:
         return ClusterModel([], 0, False, history)
     xs = [F.col(f) for f in features]
     w = F.col("_w")
-    rounds, converged = 0, False
-    for r in range(1, max_iter + 1):
+    rounds = history[-1].round
+    converged = history[-1].shift is not None and history[-1].shift <= tol
+    for r in range(rounds + 1, 0 if converged else max_iter + 1):
         new_centers = _update(compressed, xs, features, centers, metric, train_ties, w, shard)
         shift = centroid_shift(centers, new_centers)
         centers = new_centers

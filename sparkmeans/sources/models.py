@@ -3,11 +3,8 @@
 A model has one row per cluster, so its size follows from k and not from the data.  It is read by the
 driver and travels to the tasks that score rows.
 
-Stores written by this module are Parquet folders partitioned by ``model_id``.  Saving a model
-overwrites only that model's partition with dynamic partition overwrite, so the other models are
-untouched and the replaced partition is swapped in by Spark's commit protocol.  A model without
-clusters is stored as one row without a cluster id, which replaces the earlier rows and which
-``read_store`` leaves out.
+Stores written by this module are tables with versions (see :mod:`sparkmeans.sources.versions`): saving a
+model writes the whole store anew and switches to it in one step.
 """
 
 from __future__ import annotations
@@ -19,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmeans.sources.versions import read_current, write_version
+
 MODEL_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType(), False),
@@ -78,30 +77,28 @@ def read_centers(spark: SparkSession, model_path: str) -> Centers:
 
 def store_rows(spark: SparkSession, model_id: str, centers: Sequence[tuple[int, Sequence[float]]],
                saved_at: datetime | None = None) -> DataFrame:
-    """One model as rows of the store."""
+    """One model as rows of the store; a model without clusters has none."""
     when = saved_at or datetime.now(timezone.utc)
-    rows = [(model_id, int(i), [float(v) for v in c], when) for i, c in centers]
-    return spark.createDataFrame(rows or [(model_id, None, None, when)], MODEL_SCHEMA)
+    return spark.createDataFrame([(model_id, int(i), [float(v) for v in c], when) for i, c in centers], MODEL_SCHEMA)
 
 
 def save_model(spark: SparkSession, store_path: str, model_id: str,
                centers: Sequence[tuple[int, Sequence[float]]], saved_at: datetime | None = None) -> None:
-    """Replace one model's rows in a partitioned store; other models are left as they are."""
-    write_store_partitions(store_rows(spark, model_id, centers, saved_at), store_path)
-
-
-def write_store_partitions(frame: DataFrame, store_path: str) -> None:
-    """Write model rows, replacing exactly the model partitions present in ``frame``."""
-    (
-        frame.repartition("model_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("model_id")
-        .parquet(store_path)
-    )
+    """Replace one model's rows in the store; other models are left as they are."""
+    rows, store = store_rows(spark, model_id, centers, saved_at), read_current(spark, store_path)
+    if store is not None:
+        rows = store.where(F.col("model_id") != model_id).unionByName(rows)
+    write_store(rows, store_path)
+
+
+def write_store(rows: DataFrame, store_path: str) -> None:
+    """Replace the whole store."""
+    write_version(rows.select("model_id", "cluster_id", "center", "saved_at").coalesce(1), store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Read a partitioned store back with the stored column order."""
-    rows = spark.read.parquet(store_path).where("cluster_id IS NOT NULL")
-    return rows.select("model_id", "cluster_id", "center", "saved_at")
+    """All models of the store; raises ``ValueError`` where nothing has been saved yet."""
+    store = read_current(spark, store_path)
+    if store is None:
+        raise ValueError(f"no models at {store_path!r}")
+    return store

@@ -10,7 +10,7 @@ import pytest
 from sparkmeans.jobs import files, fitting, models
 from sparkmeans.jobs.sqltext import fld, num, valid_vector
 from sparkmeans.plans.labelled_files import cluster_lines
-from sparkmeans.sources.models import read_store, save_model, write_store_partitions
+from sparkmeans.sources.models import read_store, save_model, write_store
 from tests import brute
 
 
@@ -54,7 +54,7 @@ def test_zero_k_is_refused(spark, scratch_dir):
 def test_save_replaces_only_one_model(spark, data_dir, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     given = spark.read.parquet(f"{data_dir}/sf0.001/centroid_models.parquet")
-    write_store_partitions(given, store)
+    write_store(given, store)
     save_model(spark, store, "temp_k4_v2", [(0, [1.0]), (5, [2.0])])
     after = read_store(spark, store)
     others = after.filter("model_id <> 'temp_k4_v2'").count()
