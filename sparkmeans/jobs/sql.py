@@ -5,9 +5,9 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over the tables registered as views under their names."""
-    from sparkmeans.jobs import files, fitting, models, places, profiles, readings, runs, scoring
+    from sparkmeans.jobs import files, fitting, insight, models, places, profiles, readings, runs, scoring
 
     out: dict[str, str] = {}
-    for module in (readings, scoring, fitting, places, profiles, models, runs, files):
+    for module in (readings, scoring, fitting, places, profiles, models, runs, files, insight):
         out.update(module.SQL)
     return out
