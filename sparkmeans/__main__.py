@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from sparkmeans.plans.fit import Round
 from sparkmeans.plans.labelled_files import cluster_lines, label_new_lines
 from sparkmeans.session import build_session
 from sparkmeans.sources.lines import read_text_lines
@@ -36,6 +37,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return args
 
 
+def print_round(step: Round) -> None:
+    centers = "; ".join(f"{cid}: " + ",".join(repr(v) for v in center) for cid, center in step.centers)
+    print(f"round {step.round} shift={step.shift} {centers}" if step.round else f"seeds {centers}")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     if args.master:
@@ -49,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         label_new_lines(spark, lines, args.columns, args.model, args.output, input_path=args.input)
         return 0
     model, _ = cluster_lines(spark, lines, args.columns, args.k, args.output,
-                             input_path=args.input, max_iter=args.max_iter)
+                             input_path=args.input, max_iter=args.max_iter, on_round=print_round)
     for cid, center in model.centers:
         print(cid, ",".join(repr(v) for v in center))
     print(f"rounds={model.rounds} converged={model.converged}")

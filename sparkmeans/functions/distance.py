@@ -1,6 +1,6 @@
 """Distances between a row's features and a small, known set of centroids.
 
-Three distances are offered:
+Four distances are offered:
 
 ``sum_diff``
     ``|sum_i (c_i - x_i)|``, summed left to right.  This is the clustering distance of the
@@ -8,6 +8,10 @@ Three distances are offered:
     so ``(0, 10)`` and ``(10, 0)`` coincide.  In one dimension it is ``|c - x|``.
 ``sq_euclidean``
     ``sum_i (c_i - x_i)^2``, ordinary squared Euclidean distance, for comparison.
+``known_diff``
+    ``sum_diff`` over the features that are not NULL, for rows with gaps.
+``ScaledDifference(scales)``
+    ``|sum_i (c_i - x_i) / s_i|``, for features in different units; one with ``s_i = 0`` adds nothing.
 
 The nearest centroid is chosen inside the row with ``array_min`` over ``(distance, key)``
 structs, so assignment needs no join and no shuffle.  ``ties="lowest"`` lets the lowest
@@ -17,31 +21,46 @@ id win (1D training).
 For models of up to ``UNROLL_LIMIT`` coordinates the expression is unrolled into literals and
 compiles into whole-stage code.  Plans would grow with larger models: those are searched by their
 coordinate sums (see :mod:`sparkmeans.functions.search`), which takes logarithmic time a row, with equal
-results.  For ``sq_euclidean`` they are scanned as one literal array.
+results.  For the other distances they are scanned as one literal array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmeans.functions.search import nearest_by_search
 
-METRICS = ("sum_diff", "sq_euclidean")
+METRICS = ("sum_diff", "sq_euclidean", "known_diff")
 UNROLL_LIMIT = 512
 
 Centers = Sequence[tuple[int, Sequence[float]]]
 
 
-def distance_expr(features: Sequence[Column], center: Sequence[float], metric: str = "sum_diff") -> Column:
+@dataclass(frozen=True)
+class ScaledDifference:
+    """The summed difference with each feature divided by its own scale, e.g. its standard deviation."""
+
+    scales: tuple[float, ...]
+
+
+Metric = str | ScaledDifference
+
+
+def distance_expr(features: Sequence[Column], center: Sequence[float], metric: Metric = "sum_diff") -> Column:
     """Distance from the row's features to one literal centroid."""
     _check_metric(metric)
     if not usable(center, len(features)):
         return F.lit(None).cast("double")
     terms = [F.lit(float(c)) - x for c, x in zip(center, features)]
-    if metric == "sum_diff":
+    if metric == "known_diff":
+        terms = [F.coalesce(t, F.lit(0.0)) for t in terms]
+    if isinstance(metric, ScaledDifference):
+        terms = [t / F.lit(s) if s else F.lit(0.0) for t, s in zip(terms, metric.scales)]
+    if metric != "sq_euclidean":
         total = terms[0]
         for t in terms[1:]:
             total = total + t
@@ -55,7 +74,7 @@ def distance_expr(features: Sequence[Column], center: Sequence[float], metric: s
 def nearest_expr(
     features: Sequence[Column],
     centers: Centers,
-    metric: str = "sum_diff",
+    metric: Metric = "sum_diff",
     ties: str = "lowest",
 ) -> Column:
     """Struct ``(distance DOUBLE, cluster_id INT)`` of the nearest centroid; NULL for no centroids.
@@ -76,14 +95,14 @@ def nearest_expr(
         return _nearest_unrolled(features, centers, metric, ties)
     if metric == "sum_diff":
         return nearest_by_search(features, centers, ties)
-    best = _nearest_by_scan(features, centers, sign)
+    best = _nearest_by_scan(features, centers, sign, metric)
     return F.struct(
         best["distance"].alias("distance"),
         (best["key"] * F.lit(sign)).cast("int").alias("cluster_id"),
     )
 
 
-def _nearest_unrolled(features: Sequence[Column], centers: Centers, metric: str, ties: str) -> Column:
+def _nearest_unrolled(features: Sequence[Column], centers: Centers, metric: Metric, ties: str) -> Column:
     """``least`` of the k distances, then the first id (in tie order) whose distance equals it.
 
     Only primitive arithmetic: no per-row arrays or structs, and the repeated distance terms
@@ -118,9 +137,13 @@ def _double_sql(v: float) -> str:
     return f"CAST('{float(v)!r}' AS DOUBLE)"
 
 
-def _distance_sql(names: Sequence[str], center: Sequence[float], metric: str) -> str:
+def _distance_sql(names: Sequence[str], center: Sequence[float], metric: Metric) -> str:
     terms = [f"({_double_sql(c)} - `{n}`)" for c, n in zip(center, names)]
-    if metric == "sum_diff":
+    if metric == "known_diff":
+        terms = [f"coalesce({t}, 0D)" for t in terms]
+    if isinstance(metric, ScaledDifference):
+        terms = [f"({t} / {_double_sql(s)})" if s else "0D" for t, s in zip(terms, metric.scales)]
+    if metric != "sq_euclidean":
         total = terms[0]
         for t in terms[1:]:
             total = f"({total} + {t})"
@@ -145,7 +168,7 @@ def with_nearest(
     df: DataFrame,
     features: Sequence[str],
     centers: Centers,
-    metric: str = "sum_diff",
+    metric: Metric = "sum_diff",
     ties: str = "lowest",
     cluster_col: str = "cluster_id",
     distance_col: str | None = None,
@@ -187,7 +210,7 @@ def with_nearest(
     return staged.select(*[F.col(n) for n in names], *cols)
 
 
-def _nearest_by_scan(features: Sequence[Column], centers: Centers, sign: int) -> Column:
+def _nearest_by_scan(features: Sequence[Column], centers: Centers, sign: int, metric: Metric) -> Column:
     model = F.array(
         *[
             F.struct(
@@ -200,8 +223,13 @@ def _nearest_by_scan(features: Sequence[Column], centers: Centers, sign: int) ->
     x = F.array(*features)
 
     def dist(m: Column) -> Column:
-        diffs = F.zip_with(m["center"], x, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(diffs, F.lit(0.0), lambda s, v: s + v)
+        diffs = F.zip_with(m["center"], x, lambda a, b: a - b)
+        if metric == "sq_euclidean":
+            return F.aggregate(diffs, F.lit(0.0), lambda s, v: s + v * v)
+        if isinstance(metric, ScaledDifference):
+            scales = F.array(*[F.lit(float(s)) for s in metric.scales])
+            diffs = F.zip_with(diffs, scales, lambda v, s: F.when(s != 0, v / s))
+        return F.abs(F.aggregate(diffs, F.lit(0.0), lambda s, v: s + F.coalesce(v, F.lit(0.0))))
 
     return F.array_min(F.transform(model, lambda m: F.struct(dist(m).alias("distance"), m["key"].alias("key"))))
 
@@ -215,6 +243,6 @@ def usable(center: Sequence[float], dim: int) -> bool:
     return len(center) >= dim and all(v is not None for v in list(center)[:dim])
 
 
-def _check_metric(metric: str) -> None:
-    if metric not in METRICS:
+def _check_metric(metric: Metric) -> None:
+    if not isinstance(metric, ScaledDifference) and metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmeans.jobs.common import PLACES, POPULATION, COORDINATES, READINGS, TEMPERATURE, WEATHER, centers_of, input_path, lines
 from sparkmeans.operators.assign import assign_nearest
@@ -17,6 +18,7 @@ from sparkmeans.plans.labelled_files import (
     write_text,
 )
 from sparkmeans.session import job_output
+from sparkmeans.sources.lines import read_text_lines
 from sparkmeans.jobs.sqltext import model_cte as _model, nearest_cte as _nearest, points_cte as _points
 
 
@@ -58,6 +60,12 @@ def label_lines_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFr
     return label_new_lines(spark, readings, WEATHER, out + "/first_model", out + "/later", input_path=source)
 
 
+def cluster_text_folder(spark: SparkSession, folder: str, positions, k: int, output: str) -> DataFrame:
+    """Cluster a folder of raw comma-separated text files; returns the written text as ``(labeled_line, cluster_id)``."""
+    cluster_lines(spark, read_text_lines(spark, folder), positions, k, output, input_path=folder)
+    return spark.read.text(output).select(F.col("value").alias("labeled_line"), F.substring_index("value", ",", -1).cast("int").alias("cluster_id"))
+
+
 def write_labeled_lines(spark: SparkSession, lines_df: DataFrame, positions, centers, target: str,
                         source: str | None = None) -> DataFrame:
     """Label valid lines with a stored model, write them as ordered text and number them.

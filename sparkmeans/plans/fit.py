@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmeans.functions.distance import nearest_expr, with_nearest
+from sparkmeans.functions.distance import Metric, nearest_expr, with_nearest
 from sparkmeans.operators.update import centroid_shift
 from sparkmeans.session import checkpoint_dir
 
@@ -67,6 +67,14 @@ class ClusterModel:
         rows = [(h.round, cid, list(c), h.shift) for h in self.history for cid, c in h.centers]
         return spark.createDataFrame(rows, "round int, cluster_id int, center array<double>, shift double")
 
+    def moves_frame(self, spark: SparkSession) -> DataFrame:
+        """Per round and centroid its place before and after, the latter NULL where it got no row, and the round's shift."""
+        rows = [
+            (new.round, cid, list(old_center), dict(new.centers).get(cid), new.shift)
+            for old, new in zip(self.history, self.history[1:]) for cid, old_center in old.centers
+        ]
+        return spark.createDataFrame(rows, "round int, cluster_id int, old_center array<double>, new_center array<double>, shift double")
+
 
 ROWS_PER_TASK = 100_000
 
@@ -119,7 +127,7 @@ def fit(
     k: int,
     order_by: Sequence[str] | None,
     *,
-    metric: str = "sum_diff",
+    metric: Metric = "sum_diff",
     train_ties: str = "lowest",
     tol: float = 0.1,
     max_iter: int = 300,
@@ -157,7 +165,7 @@ def fit_reduced(
     features: Sequence[str],
     k: int | None,
     *,
-    metric: str = "sum_diff",
+    metric: Metric = "sum_diff",
     train_ties: str = "lowest",
     tol: float = 0.1,
     max_iter: int = 300,
@@ -205,7 +213,7 @@ def fit_reduced_many(
     features: Sequence[str],
     ks: Sequence[int],
     *,
-    metric: str = "sum_diff",
+    metric: Metric = "sum_diff",
     train_ties: str = "lowest",
     tol: float = 0.1,
     max_iter: int = 300,
@@ -258,7 +266,7 @@ def fit_reduced_many(
 
 
 def labelling_costs(compressed: DataFrame, features: Sequence[str], models: Sequence[Centers],
-                    metric: str = "sum_diff") -> list[float]:
+                    metric: Metric = "sum_diff") -> list[float]:
     """For each model, the sum over all rows (repeats counted) of the least distance; one job."""
     xs = [F.col(f) for f in features]
     sums = [
@@ -270,7 +278,7 @@ def labelling_costs(compressed: DataFrame, features: Sequence[str], models: Sequ
 
 
 def labelling_cost(compressed: DataFrame, features: Sequence[str], centers: Centers,
-                   metric: str = "sum_diff") -> float:
+                   metric: Metric = "sum_diff") -> float:
     """Sum over all rows (repeats counted) of the least distance to the centroids."""
     if not centers:
         return 0.0
@@ -297,7 +305,7 @@ def _update(compressed: DataFrame, xs, features, centers, metric, ties, w, shard
 
 
 def label(df: DataFrame, features: Sequence[str], model: ClusterModel | Centers,
-          cluster_col: str = "cluster_id", metric: str = "sum_diff", distance_col: str | None = None) -> DataFrame:
+          cluster_col: str = "cluster_id", metric: Metric = "sum_diff", distance_col: str | None = None) -> DataFrame:
     """Label rows with the nearest final centroid; the lowest id wins ties."""
     centers = model.centers if isinstance(model, ClusterModel) else model
     return with_nearest(df, features, centers, metric, "lowest", cluster_col, distance_col)

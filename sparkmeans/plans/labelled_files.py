@@ -13,16 +13,16 @@ sorted rows are checkpointed, each part's row count is taken, and the running to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmeans.operators.features import valid_line_points
-from sparkmeans.plans.fit import ClusterModel, fit, label
+from sparkmeans.plans.fit import ClusterModel, Round, fit, label
 from sparkmeans.session import checkpoint_dir, overlapping
 from sparkmeans.sources.lines import ORDER_COLUMNS
-from sparkmeans.sources.models import centers_frame, read_centers
+from sparkmeans.sources.models import centers_frame, read_centers, saved_positions
 
 ORDER = list(ORDER_COLUMNS)
 
@@ -82,11 +82,13 @@ def cluster_lines(
     max_iter: int = 300,
     tol: float = 0.1,
     model: ClusterModel | None = None,
+    on_round: Callable[[Round], None] | None = None,
 ) -> tuple[ClusterModel, DataFrame]:
     """Cluster ``lines`` on the fields at ``positions`` and write the labelled text.
 
     One position selects the 1D rules (highest id wins training ties), several the nD rules.
-    The model is saved as Parquet at ``<output_path>_model``.  Returns the model and the
+    The model is saved as Parquet at ``<output_path>_model``, with the positions it was fitted on, and how its
+    centroids moved in each round at ``<output_path>_rounds``.  Returns the model and the
     labelled rows ``(file_name, byte_offset, labeled_line, cluster_id)``.  A given ``model``
     (from an equal request) skips the fit.
     """
@@ -96,8 +98,10 @@ def cluster_lines(
     points, names = valid_line_points(lines, positions)
     ties = "highest" if len(names) == 1 else "lowest"
     if model is None:
-        model = fit(points, names, k, ORDER, train_ties=ties, max_iter=max_iter, tol=tol)
-    centers_frame(spark, model.centers).write.mode("overwrite").parquet(output_path + "_model")
+        model = fit(points, names, k, ORDER, train_ties=ties, max_iter=max_iter, tol=tol, on_round=on_round)
+    fitted = centers_frame(spark, model.centers).withColumn("positions", F.lit(list(positions)))
+    fitted.write.mode("overwrite").parquet(output_path + "_model")
+    model.moves_frame(spark).coalesce(1).write.mode("overwrite").parquet(output_path + "_rounds")
     labelled = labelled_lines(label(points, names, model))
     out = labelled.select("file_name", "byte_offset", "labeled_line", "cluster_id")
     write_text(sort_for_output(out), output_path)
@@ -107,7 +111,7 @@ def cluster_lines(
 def label_new_lines(
     spark: SparkSession,
     lines: DataFrame,
-    positions: Sequence[int],
+    positions: Sequence[int] | None,
     model_path: str,
     output_path: str,
     *,
@@ -115,14 +119,18 @@ def label_new_lines(
 ) -> DataFrame:
     """Label ``lines`` with a model that :func:`cluster_lines` saved, and write them as it does.
 
-    ``positions`` are the fields that the model was fitted on, in the same order.  Returns the
+    The fields are those that the model was fitted on; other ``positions`` are refused.  Returns the
     labelled rows ``(file_name, byte_offset, labeled_line, cluster_id)``.
     """
     check_output(output_path, input_path)
     check_output(output_path, model_path)
     centers = read_centers(spark, model_path)
-    if any(len(center) != len(positions) for _, center in centers):
-        raise ValueError(f"model {model_path!r} was not fitted on {len(positions)} fields")
+    fitted_on = saved_positions(spark, model_path) or positions
+    if fitted_on is None:
+        raise ValueError(f"model {model_path!r} does not say which fields it was fitted on")
+    positions = list(fitted_on if positions is None else positions)
+    if positions != list(fitted_on) or any(len(center) != len(positions) for _, center in centers):
+        raise ValueError(f"model {model_path!r} was not fitted on fields {positions}")
     points, names = valid_line_points(lines, positions)
     labelled = labelled_lines(label(points, names, centers))
     out = labelled.select("file_name", "byte_offset", "labeled_line", "cluster_id")

@@ -75,6 +75,13 @@ def read_centers(spark: SparkSession, model_path: str) -> Centers:
     return sorted((int(r["cluster_id"]), [float(v) for v in r["center"]]) for r in rows)
 
 
+def saved_positions(spark: SparkSession, model_path: str) -> list[int] | None:
+    """The field positions that a saved model was fitted on; None for one without clusters or saved without them."""
+    model = spark.read.parquet(model_path)
+    row = model.select("positions").first() if "positions" in model.columns else None
+    return None if row is None else list(row["positions"])
+
+
 def store_rows(spark: SparkSession, model_id: str, centers: Sequence[tuple[int, Sequence[float]]],
                saved_at: datetime | None = None) -> DataFrame:
     """One model as rows of the store; a model without clusters has none."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 
 def distance(c, x, metric="sum_diff"):
+    if callable(metric):
+        return metric(c, x)
     if metric == "sum_diff":
         total = 0.0
         first = True
