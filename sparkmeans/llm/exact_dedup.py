@@ -5,9 +5,10 @@ their first characters and digest with sampled splitters.  Each partition is sor
 that equal texts become neighbours; neighbours are compared in full, and of equal ones the row with
 the smallest id stays.
 
-A text that holds a large share of all rows would fill one partition.  The most repeated texts
-(``HOT_TEXTS`` at most, which bounds what is broadcast) are therefore counted beforehand with
-partial sums in every task, and their rows are spread over many runs by a salt.
+A text that holds a large share of all rows would fill one partition.  Texts with more than ``ROWS_PER_RUN``
+rows are therefore counted beforehand with partial sums in every task, and their rows are spread over many runs by
+a salt.  Of these the ``HOT_TEXTS`` most repeated are broadcast; any further one has less than that part of all
+rows, and is left to the sort like all others.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def mark_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
     hot = (
         digested.groupBy("digest")
         .agg(F.min("id").alias("hot_id"), F.count(F.lit(1)).alias("hot_size"))
-        .where("hot_size > 1")
+        .where(F.col("hot_size") > ROWS_PER_RUN)
         .orderBy(F.desc("hot_size"), "digest")
         .limit(HOT_TEXTS)
     )
@@ -50,7 +51,7 @@ def mark_exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
         digested.join(F.broadcast(hot), "digest", "left")
         .withColumns({
             "head": F.substring("content", 1, 24),
-            "salt": F.when(F.col("hot_size") > ROWS_PER_RUN, F.pmod(F.xxhash64("id"), F.expr(f"hot_size div {ROWS_PER_RUN} + 1"))).otherwise(0),
+            "salt": F.when(F.col("hot_size").isNotNull(), F.pmod(F.xxhash64("id"), F.expr(f"hot_size div {ROWS_PER_RUN} + 1"))).otherwise(0),
         })
         .repartitionByRange(*keys)
     )
