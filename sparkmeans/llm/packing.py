@@ -4,9 +4,10 @@ How full the sequences get depends only on how many pieces there are of each len
 at most as many classes as a sequence has tokens.  The covering problem over it has one variable for
 each way to fill a sequence (a configuration), far too many to list.  It is solved by multiplicative weights:
 a class's weight falls as its pieces are covered; each round a knapsack dynamic program finds
-the most valuable configurations at these weights, and together the rounds cover all pieces with
-fractions of sequences.  These are rounded down, and what is left is placed by best fit.  Where best fit alone needs no
-more sequences, its plan is used.  All of it works on counts, so it costs the same for a thousand documents as for a trillion.
+the most valuable configurations at these weights, and the rounds cover the pieces with fractions of sequences.
+These are rounded down, but up where a configuration fills its sequence to the last token, as long as its pieces
+last.  That matters where there are many lengths with few pieces each: then every fraction is below one.  What is
+left is placed by best fit.  Should best fit alone need fewer sequences, its plan is used.  All of it works on counts, so it costs the same for a thousand documents as for a trillion.
 
 Pieces then find their places by their rank among pieces of equal length.
 """
@@ -112,8 +113,9 @@ def best_configurations(lengths: np.ndarray, values: np.ndarray, capacity: int)
 
 
 def fractional_cover(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], float]]:
-    """Configurations and how often each is used, parts of a sequence included, to cover all pieces; the last priced come first.
+    """Configurations and how often each is used, parts of a sequence included; the last priced come first.
 
+    They cover all pieces unless ``PRICING_ROUNDS`` end first, as they do with thousands of lengths.
     A round uses the configurations that are nearly the most valuable, none of them so often that more than
     ``ROUND_SHARE`` of a length's pieces are covered.
     """
@@ -144,6 +146,21 @@ def fractional_cover(lengths: np.ndarray, counts: np.ndarray, capacity: int) ->
     return [(dict(config), times) for config, times in total.items()]
 
 
+def whole_sequences(histogram: dict[int, int], capacity: int) -> list[Configuration]:
+    """The fractional cover in whole sequences, the most used configurations first, as far as the pieces go."""
+    left, plan = dict(histogram), []
+    lengths = np.array(sorted(left))
+    cover = fractional_cover(lengths, np.array([left[x] for x in lengths.tolist()]), capacity)
+    for config, share in sorted(cover, key=lambda used: -used[1]):
+        full = sum(x * n for x, n in config.items()) == capacity
+        times = min(int(share) + full, *(left[x] // n for x, n in config.items()))
+        if times:
+            plan.append((config, times))
+            for x, n in config.items():
+                left[x] -= n * times
+    return plan
+
+
 def best_fit(left: dict[int, int], capacity: int) -> list[Configuration]:
     """Place counted pieces, longest first, each where it leaves the least room.
 
@@ -185,16 +202,10 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Configurati
     if not left:
         return whole
     plain = best_fit(left, capacity)
-    lengths = np.array(sorted(left))
-    if sum(times for _, times in plain) <= -(-sum(x * n for x, n in left.items()) // capacity):
-        return whole + plain  # no plan needs fewer
-    plan: list[Configuration] = []
-    for config, share in fractional_cover(lengths, np.array([left[x] for x in lengths.tolist()]), capacity):
-        times = min(int(share), *(left[x] // n for x, n in config.items()))
-        if times:
-            plan.append((config, times))
-            for x, n in config.items():
-                left[x] -= n * times
+    plan = whole_sequences(left, capacity)
+    for config, times in plan:
+        for x, n in config.items():
+            left[x] -= n * times
     plan += best_fit({x: n for x, n in left.items() if n}, capacity)
     return whole + min(plan, plain, key=lambda groups: sum(times for _, times in groups))
 

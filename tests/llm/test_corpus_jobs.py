@@ -52,8 +52,9 @@ def test_shards_hold_the_mixture(docs, empty):
     assert sharding.interleave_into_shards(empty, 5).count() == 0
 
 
-def test_exact_duplicates(docs, empty, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "ROWS_PER_RUN", 2)
+@pytest.mark.parametrize("rows_per_run", [2, 256])  # with and without texts that are spread over several runs
+def test_exact_duplicates(docs, empty, monkeypatch, rows_per_run):
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_RUN", rows_per_run)
     groups = defaultdict(list)
     normal = lambda text: re.sub(r"[ \t-\r]+", " ", text or "")
     for i, text in texts():
@@ -185,6 +186,18 @@ def test_packing_plans_for_all_pieces(histogram, most):
     assert sum(times for _, times in plan) <= most
 
 
+def test_packing_many_lengths_with_few_pieces_each():
+    random.seed(6)
+    histogram = Counter(min(4095, int(random.lognormvariate(6.2, 1.2)) + 1) for _ in range(10_000))
+    whole = packing.whole_sequences(histogram, 4096)
+    assert sum(times * sum(config.values()) for config, times in whole) > 5_000
+    plan, placed = packing.plan_sequences(histogram, 4096), Counter()
+    for config, times in plan:
+        placed.update({x: n * times for x, n in config.items()})
+    assert placed == histogram and plan[: len(whole)] == whole
+    assert sum(times for _, times in plan) == -(-sum(x * n for x, n in histogram.items()) // 4096)
+
+
 def test_sentence_pieces(docs):
     import sentencepiece
 
