@@ -1,10 +1,12 @@
-"""An interpolated modified Kneser-Ney bigram model, counted by Spark and mapped into memory by workers.
+"""An interpolated modified Kneser-Ney trigram model, counted by Spark and mapped into memory by workers.
 
 1. Words are counted: every task adds up its own words, and each hash range of the vocabulary is summed and
    written as sorted arrays.  A word's place in them is its number.
-2. Pairs of neighbouring words are counted in the same way, by a hash of the pair, so that pairs of a common
-   word are spread over all files.  Each file also says how often words lead and follow in its pairs.
-3. These statistics are summed by hash range and written beside the words.
+2. Triples of neighbouring words are counted by their context, the first two words.  Contexts that can be more
+   frequent than a file is large are spread over several files by the third word.  Each file also says, for each pair,
+   how many triples of the file end with it and what follows it.
+3. These statistics are summed for each pair and written, and say the same of each word to the last step, which
+   sums them by hash range.  So pairs and words are counted by the different words before them.
 4. Texts are scored against the files, which workers map into memory and search with sorted keys.
 
 The files lie in the shared checkpoint folder.  Only their names and a few totals reach Spark's driver.
@@ -32,9 +34,11 @@ from sparkmeans.llm.word_ids import remembered
 
 TEXT_AT_ONCE = 8 << 20
 TEXT_PER_RANGE = 48 << 20
-TEXT_PER_PAIR_FILE = 12 << 20
+TEXT_PER_FILE = 12 << 20
 START, END = np.uint64(1), np.uint64(2)  # stand for a text's start and end among the word hashes
 NUMBER_BITS = np.uint64(32)
+NUMBER = np.uint64((1 << 32) - 1)
+NO_PAIR = np.iinfo(np.uint64).max
 
 
 def packed(*arrays: np.ndarray) -> bytes:
@@ -158,45 +162,87 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Where the model's files lie, and its totals."""
+    """Where the model's files lie, and its totals; discounts are those of words, pairs and triples."""
 
     folder: str
     words: SortedFiles
     followers: SortedFiles
     pairs: SortedFiles
+    triples: SortedFiles
     tokens: int
     vocabulary: int
     pair_kinds: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: list[np.ndarray]
     word_backoff: float
 
-    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Number (-1: unknown), count, kinds of words before it, and weight for backing off from it, of sorted hashes."""
-        return numbered(self.words, self.followers, hashes)
-
     def scores(self, hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, base score and score of each text, in decimal logarithms."""
         distinct, inverse = np.unique(np.append(hashes, START), return_inverse=True)
-        number, (count, before, backoff) = self.number(distinct)
-        start = inverse[-1]
-        word = inverse[:-1]
-        context = np.append(start, word[:-1])
-        context[ends[:-1]] = start
-        alone = np.maximum(before - self.word_discounts[np.minimum(before, 3).astype(int)], 0) / max(1, self.pair_kinds) + self.word_backoff / (self.vocabulary + 1)
-        key = (number[context].astype(np.uint64) << NUMBER_BITS) | number[word].astype(np.uint64)
-        key[(number[context] < 0) | (number[word] < 0)] = np.iinfo(np.uint64).max
-        pairs, which = np.unique(key, return_inverse=True)
-        seen = find_pairs(self.pairs, pairs)[which]
-        total = count[context]
-        weight = np.where(total > 0, backoff[context], 1.0)
-        chance = np.maximum(seen - self.pair_discounts[np.minimum(seen, 3).astype(int)], 0) / np.maximum(total, 1) + weight * alone[word]
+        number, (count, before, total, backoff) = numbered(self.words, self.followers, distinct)
+        word, start = inverse[:-1], inverse[-1]
+        last = preceding(word, ends, start)
+        chance = discounted(before, self.discounts[0]) / max(1, self.pair_kinds) + self.word_backoff / (self.vocabulary + 1)
+
+        pair = np.append(pair_keys(number, last, word), pair_keys(number, start, start))
+        pairs, which = np.unique(pair, return_inverse=True)
+        before, pair_total, pair_backoff = (x[which] for x in find_spread(self.pairs, spread(pairs, len(self.pairs.files)), pairs, 3))
+        chance = interpolated(before[:-1], self.discounts[1], total[last], backoff[last], chance[word])
+
+        context = preceding(np.arange(len(word)), ends, len(word))
+        known = np.flatnonzero((pair_total[context] > 0) & (number[word] >= 0))
+        file, key = triple_keys(pair[context][known], number[word][known].astype(np.uint64), self.most(count, last, ends, start)[known], self.tokens, len(self.triples.files))
+        seen = np.zeros(len(word))
+        seen[known] = find_spread(self.triples, file, key, 1)[0]
+        chance = interpolated(seen, self.discounts[2], pair_total[context], pair_backoff[context], chance)
+
         base = np.log10((count[word] + 1) / (self.tokens + self.vocabulary + 1))
         sums = [np.add.reduceat(x, np.append(0, ends[:-1])) for x in ((count[word] > 0).astype(np.int64), base, np.log10(chance))]
         return np.diff(ends, prepend=0), *sums
 
+    @staticmethod
+    def most(count: np.ndarray, last: np.ndarray, ends: np.ndarray, start: int) -> np.ndarray:
+        """How often the two words before each token can follow each other at most: as often as the rarer one occurs."""
+        return np.minimum(count[last], count[preceding(last, ends, start)])
+
+
+def preceding(tokens: np.ndarray, ends: np.ndarray, start: int) -> np.ndarray:
+    """What stands before each token; the first of a text follows ``start``."""
+    found = np.append(start, tokens[:-1])
+    found[ends[:-1]] = start
+    return found
+
+
+def discounted(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return np.maximum(counts - discount[np.minimum(counts, 3).astype(int)], 0)
+
+
+def interpolated(counts: np.ndarray, discount: np.ndarray, total: np.ndarray, backoff: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance after a context seen ``total`` times, given the chance after the shorter context."""
+    return discounted(counts, discount) / np.maximum(total, 1) + np.where(total > 0, backoff, 1.0) * shorter
+
+
+def pair_keys(number: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Both words' numbers in one; ``NO_PAIR`` where one is unknown."""
+    first, second = number[first], number[second]
+    return np.where((first < 0) | (second < 0), NO_PAIR, (first.astype(np.uint64) << NUMBER_BITS) | second.astype(np.uint64))
+
+
+def spread(keys: np.ndarray, files: int) -> np.ndarray:
+    return (mixed(keys) % np.uint64(files)).astype(np.int64)
+
+
+def triple_keys(context: np.ndarray, word: np.ndarray, most: np.ndarray, tokens: int, files: int) -> tuple[np.ndarray, np.ndarray]:
+    """File and 64-bit hash of each triple.
+
+    A context that occurs up to ``most`` times is spread over as many files as that number of tokens fills.
+    """
+    context, word = mixed(context), mixed(word)
+    shares = (most * files // max(1, tokens)).astype(np.uint64) + np.uint64(1)
+    return ((context % np.uint64(files) + word % shares) % np.uint64(files)).astype(np.int64), mixed(context + word * np.uint64(3))
+
 
 def numbered(words: SortedFiles, followers: SortedFiles | None, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Number (-1: unknown) and count of sorted hashes; with ``followers`` also words before, total after, and backoff weight."""
     part = hash_range(hashes, len(words.files))
     row, values = words.find(part, hashes, 1)
     first = np.cumsum([0, *words.rows[:-1]])
@@ -204,19 +250,20 @@ def numbered(words: SortedFiles, followers: SortedFiles | None, hashes: np.ndarr
     if followers is None:
         return number, values
     known = np.flatnonzero(number >= 0)  # their numbers are sorted, as the hashes are
-    more = [np.zeros(len(hashes)) for _ in range(2)]
-    _, found = followers.find(part[known], number[known].astype(np.uint64), 2)
+    more = [np.zeros(len(hashes)) for _ in range(3)]
+    _, found = followers.find(part[known], number[known].astype(np.uint64), 3)
     for all_values, some in zip(more, found):
         all_values[known] = some
     return number, values + more
 
 
-def find_pairs(files: SortedFiles, keys: np.ndarray) -> np.ndarray:
-    part = (mixed(keys) % np.uint64(len(files.files))).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    counts = np.zeros(len(keys))
-    counts[order] = files.find(part[order], keys[order], 1)[1][0]
-    return counts
+def find_spread(files: SortedFiles, part: np.ndarray, keys: np.ndarray, columns: int) -> list[np.ndarray]:
+    """The first columns' values of keys in any order."""
+    order = np.lexsort((keys, part))
+    found = [np.zeros(len(keys)) for _ in range(columns)]
+    for values, some in zip(found, files.find(part[order], keys[order], columns)[1]):
+        values[order] = some
+    return found
 
 
 def in_order(written: list, parts: int, columns: list[str]) -> SortedFiles:
@@ -225,16 +272,52 @@ def in_order(written: list, parts: int, columns: list[str]) -> SortedFiles:
     return SortedFiles([files[i]["file"] if i in files else "" for i in range(parts)], [files[i]["rows"] if i in files else 0 for i in range(parts)], columns)
 
 
+def sides(context: np.ndarray, ending: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+    """What counted sequences say of the shorter ones in them.
+
+    For each: the sequences that end with it, the sum of counts that it is the context of, and how many
+    of those counts are 1, 2 and more.
+    """
+    none, one = np.zeros(len(count), np.uint64), np.ones(len(count), np.uint64)
+    few = [(count == 1).astype(np.uint64), (count == 2).astype(np.uint64), (count >= 3).astype(np.uint64)]
+    return summed([[context, none, count, *few], [ending, one, none, none, none, none]])
+
+
+def backoff_weight(discount: np.ndarray, total: np.ndarray, few: list[np.ndarray]) -> np.ndarray:
+    return (sum(d * n for d, n in zip(discount[1:], few)) / np.maximum(total, 1)).astype("<f4")
+
+
+def how_many(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3, 4, and 3 or more."""
+    return [int((counts == i).sum()) for i in range(1, 5)] + [int((counts >= 3).sum())]
+
+
+COUNTED = "part long, data binary, file string, rows long, kinds array<long>"
+
+
+def with_file(part: int, file: str, rows: int, kinds: list[int], parts: list[tuple[int, bytes]]) -> pd.DataFrame:
+    """A row for the file written, whose part is below zero, and one for each part of the next step."""
+    none = [None] * len(parts)
+    return pd.DataFrame({"part": [-1 - part, *(p for p, _ in parts)], "data": [None, *(d for _, d in parts)],
+                         "file": [file, *none], "rows": [rows] + [0] * len(parts), "kinds": [kinds, *none]})
+
+
+def files_of(counted: DataFrame, parts: int, columns: list[str]) -> tuple[SortedFiles, np.ndarray]:
+    """The files that :func:`with_file` told of, and the discounts for their counts."""
+    written = counted.where("part < 0").select((-1 - F.col("part")).alias("part"), "file", "rows", "kinds").collect()
+    return in_order(written, parts, columns), discounts(sum((np.array(r["kinds"][:4]) for r in written), np.zeros(4)))
+
+
 def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
     """Count the model over all texts; a missing one is empty and still has an end.
 
-    Holds up to 2**32 different words.
+    Holds up to 2**32 different words.  Words and triples are known by 64-bit hashes.
     """
     texts = docs.select(column(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     folder = shared_path(docs.sparkSession, "language-model")
     folder = folder if ":" in folder else f"file://{folder}"
-    ranges, files = int(size // TEXT_PER_RANGE + 1), int(size // TEXT_PER_PAIR_FILE + 1)
+    ranges, files = int(size // TEXT_PER_RANGE + 1), int(size // TEXT_PER_FILE + 1)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, ends in portions(batches):
@@ -248,50 +331,55 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
     schema = "part long, file string, rows long, total long"
     written = texts.mapInArrow(count_words, "part long, data binary").groupBy("part").applyInPandas(write_words, schema).collect()
     words, tokens = in_order(written, ranges, ["<u8"]), sum(r["total"] for r in written)
+    first, whole = np.cumsum([0, *words.rows]), "<u8" if tokens >= 1 << 32 else "<u4"
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, ends in portions(batches):
             distinct, inverse = np.unique(np.append(hashes, START), return_inverse=True)
-            number = numbered(words, None, distinct)[0].astype(np.uint64)[inverse]
-            context = np.append(number[-1], number[:-2])
-            context[ends[:-1]] = number[-1]
-            pair, count = np.unique((context << NUMBER_BITS) | number[:-1], return_counts=True)
-            yield packed_rows(by_part((mixed(pair) % np.uint64(files)).astype(np.int64), files, pair, count))
-
-    first, wide = np.cumsum([0, *words.rows]), tokens >= 1 << 32
+            number, (count,) = numbered(words, None, distinct)
+            word, start = inverse[:-1], inverse[-1]
+            last = preceding(word, ends, start)
+            context, word = pair_keys(number, preceding(last, ends, start), last), number[word].astype(np.uint64)
+            file, key = triple_keys(context, word, LanguageModel.most(count, last, ends, start), tokens, files)
+            _, at, count = np.unique(key, return_index=True, return_counts=True)
+            order = np.argsort(context[at])
+            at, count = at[order], count[order]
+            yield packed_rows(by_part(file[at], files, context[at], word[at], count))
+
+    def write_triples(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        context, word, count = (np.concatenate(x) for x in zip(*(unpacked(x, 3) for x in rows["data"])))
+        keys = triple_keys(context, word, np.zeros(1), tokens, files)[1]
+        found, at = np.unique(keys, return_index=True)
+        count = summed([[keys, count]])[1]
+        file = write_arrays(folder, found, count.astype(whole))
+        statistics = sides(context[at], ((context[at] & NUMBER) << NUMBER_BITS) | word[at], count)
+        return with_file(key[0], file, len(found), how_many(count), list(by_part(spread(statistics[0], files), files, *statistics)))
+
+    counted = stored(texts.mapInArrow(count_triples, "part long, data binary").groupBy("part").applyInPandas(write_triples, COUNTED))
+    triples, triple_discounts = files_of(counted, files, [whole])
 
     def write_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        pair, count = summed([unpacked(x, 2) for x in rows["data"]])
-        file = write_arrays(folder, pair, count if wide else count.astype("<u4"))
-        few = [count == 1, count == 2, count >= 3]
-        none = np.zeros(len(pair), np.uint64)
-        sides = summed([[pair >> NUMBER_BITS, none, *(x.astype(np.uint64) for x in few)], [pair & np.uint64((1 << 32) - 1), none + np.uint64(1), none, none, none]])
-        part = np.searchsorted(first, sides[0].astype(np.int64), side="right") - 1
-        parts = list(by_part(part, ranges, *sides))
-        kinds = [int((count == i).sum()) for i in range(1, 5)]
-        return pd.DataFrame({"part": [-1 - key[0], *(p for p, _ in parts)], "data": [None, *(d for _, d in parts)], "file": [file] + [None] * len(parts),
-                             "rows": [len(pair)] + [0] * len(parts), "kinds": [kinds] + [None] * len(parts)})
-
-    counted = stored(texts.mapInArrow(count_pairs, "part long, data binary").groupBy("part").applyInPandas(write_pairs, "part long, data binary, file string, rows long, kinds array<long>"))
-    written = counted.where("part < 0").select((-1 - F.col("part")).alias("part"), "file", "rows", "kinds").collect()
-    pairs, pair_discounts = in_order(written, files, ["<u8" if wide else "<u4"]), discounts(sum((np.array(r["kinds"]) for r in written), np.zeros(4)))
+        pair, before, total, *few = summed([unpacked(x, 6) for x in rows["data"]])
+        file = write_arrays(folder, pair, before.astype("<u4"), total.astype(whole), backoff_weight(triple_discounts, total, few))
+        ends = before > 0  # all but the two starts before a text
+        statistics = sides(pair[ends] >> NUMBER_BITS, pair[ends] & NUMBER, before[ends])
+        part = np.searchsorted(first, statistics[0].astype(np.int64), side="right") - 1
+        return with_file(key[0], file, len(pair), how_many(before), list(by_part(part, ranges, *statistics)))
+
+    counted = stored(counted.where("part >= 0").select("part", "data").groupBy("part").applyInPandas(write_pairs, COUNTED))
+    pairs, pair_discounts = files_of(counted, files, ["<u4", whole, "<f4"])
 
     def write_followers(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        number, before, one, two, more = summed([unpacked(x, 5) for x in rows["data"]])
-        data = map_file(words.files[key[0]])
-        size = words.rows[key[0]]
-        count = data[size * 8 :].view("<u8")[number.astype(np.int64) - first[key[0]]]
-        backoff = (pair_discounts[1] * one + pair_discounts[2] * two + pair_discounts[3] * more) / np.maximum(count, 1)
-        kinds = [int((before == i).sum()) for i in range(1, 5)] + [int((before >= 3).sum())]
-        return pd.DataFrame({"part": [key[0]], "file": [write_arrays(folder, number, before, backoff.astype("<f4"))], "rows": [len(number)], "kinds": [kinds]})
-
-    followed = counted.where("part >= 0").groupBy("part").applyInPandas(write_followers, "part long, file string, rows long, kinds array<long>").collect()
-    kinds = sum((np.array(r["kinds"]) for r in followed), np.zeros(5))
-    word_discounts = discounts(kinds[:4])
+        number, before, total, *few = summed([unpacked(x, 6) for x in rows["data"]])
+        file = write_arrays(folder, number, before, total, backoff_weight(pair_discounts, total, few))
+        return pd.DataFrame({"part": [key[0]], "file": [file], "rows": [len(number)], "kinds": [[*how_many(before), int(before.sum())]]})
+
+    followed = counted.where("part >= 0").select("part", "data").groupBy("part").applyInPandas(write_followers, "part long, file string, rows long, kinds array<long>").collect()
+    kinds = sum((np.array(r["kinds"]) for r in followed), np.zeros(6))
+    word_discounts, pair_kinds = discounts(kinds[:4]), int(kinds[5])
     return LanguageModel(
-        folder, words, in_order(followed, ranges, ["<u8", "<f4"]), pairs, tokens,
-        max(0, sum(words.rows) - 1), sum(pairs.rows), pair_discounts, word_discounts,
-        float((word_discounts[1:] * [kinds[0], kinds[1], kinds[4]]).sum() / max(1, sum(pairs.rows))),
+        folder, words, in_order(followed, ranges, ["<u8", "<u8", "<f4"]), pairs, triples, tokens, max(0, sum(words.rows) - 1), pair_kinds,
+        [word_discounts, pair_discounts, triple_discounts], float((word_discounts[1:] * kinds[[0, 1, 4]]).sum() / max(1, pair_kinds)),
     )
 
 

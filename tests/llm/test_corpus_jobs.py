@@ -215,33 +215,43 @@ def test_sentence_pieces(docs):
         assert np.frombuffer(ids, "<i4").tolist() == model.encode(text)
 
 
-def test_language_model(spark, docs, empty):
-    rows = [(text or "").encode().lower().split() + [None] for _, text in texts()]
-    count, pairs, context, before = Counter(), Counter(), Counter(), Counter()
-    follows = defaultdict(lambda: [0, 0, 0, 0])
-    for words in rows:
-        count.update(words)
-        pairs.update(zip(["start", *words], words))
-    for (a, b), n in pairs.items():
-        context[a] += n
-        before[b] += 1
-        follows[a][min(n, 3)] += 1
-    of_pairs, of_words = (language_model.discounts([sum(n == i for n in c.values()) for i in (1, 2, 3, 4)]) for c in (pairs, before))
-    backoff = sum(of_words[min(n, 3)] for n in before.values()) / len(pairs)
-
-    def chance(a, b):
-        alone = max(before[b] - of_words[min(before[b], 3)], 0) / len(pairs) + backoff / (len(count) + 1)
-        if not context[a]:
-            return alone
-        n = pairs[a, b]
-        return (max(n - of_pairs[min(n, 3)], 0) + np.dot(of_pairs, follows[a]) * alone) / context[a]
-
-    assert sum(chance(b"a", w) for w in count) + chance(b"a", b"unknown") == pytest.approx(1)
+@pytest.mark.parametrize("text_per_file", [2_000, 12 << 20])  # with and without contexts that are spread over several files
+def test_language_model(spark, docs, empty, monkeypatch, text_per_file):
+    monkeypatch.setattr(language_model, "TEXT_PER_FILE", text_per_file)
+    split = lambda text: (text or "").encode().lower().split() + [None]
+    rows = [split(text) for _, text in texts()]
+    triples = Counter(t for words in rows for t in zip(["start", "start", *words], ["start", *words], words))
+    pairs = Counter(t[1:] for t in triples)
+    before = Counter(pair[1:] for pair in pairs)
+    count = Counter(word for words in rows for word in words)
+    orders = []
+    for counts in (before, pairs, triples):
+        follows = defaultdict(lambda: [0, 0, 0, 0])
+        total = Counter()
+        for words, n in counts.items():
+            follows[words[:-1]][min(n, 3)] += 1
+            total[words[:-1]] += n
+        orders.append((counts, total, follows, language_model.discounts([sum(n == i for n in counts.values()) for i in (1, 2, 3, 4)])))
+
+    def chance(*words):
+        shorter = chance(*words[1:]) if len(words) > 1 else 1 / (len(count) + 1)
+        counts, total, follows, discount = orders[len(words) - 1]
+        context = words[:-1]
+        if not total[context]:
+            return shorter
+        n = counts[words]
+        return (max(n - discount[min(n, 3)], 0) + np.dot(discount, follows[context]) * shorter) / total[context]
+
+    common = max(triples, key=triples.get)[:2]
+    assert sum(chance(*common, w) for w in count) + chance(*common, b"unknown") == pytest.approx(1)
     model = language_model.train(docs)
-    for row in language_model.with_scores(docs, model).collect():
-        words = (row["text"] or "").encode().lower().split() + [None]
+    others = [(1, "never seen words", "", 0, 0), (2, f"{texts()[0][1]} unheard {texts()[1][1]}", "", 0, 0)]
+    for row in language_model.with_scores(docs.union(spark.createDataFrame(others, SCHEMA)), model).collect():
+        words = split(row["text"])
         assert row["lm"]["n_tokens"] == len(words)
-        assert row["lm"]["score"] == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip(["start", *words], words)), rel=1e-5)
+        assert row["lm"]["n_known"] == sum(w in count for w in words)
+        assert row["lm"]["base_score"] == pytest.approx(sum(np.log10((count[w] + 1) / (count.total() + len(count) + 1)) for w in words))
+        assert row["lm"]["score"] == pytest.approx(sum(np.log10(chance(*t)) for t in zip(["start", "start", *words], ["start", *words], words)), rel=1e-5)
     language_model.delete_model(model)
     assert language_model.with_scores(docs.limit(3), language_model.train(empty)).count() == 3
 
