@@ -18,7 +18,7 @@ import mmap
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,14 +62,21 @@ def summed(rows: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [keys[order][starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values)]
 
 
-def write_arrays(folder: str, *arrays: np.ndarray) -> str:
-    """Write arrays one after another to a new file; only a task that succeeds tells its name."""
+def write_table(folder: str, keys: np.ndarray, *columns: np.ndarray) -> str:
+    """Write sorted keys and whole numbers for each to a new file; only a task that succeeds tells its name.
+
+    Nearly all numbers are small and take one byte; those of 255 or more also stand apart, with their rows.
+    """
+    large = [np.flatnonzero(column >= 255) for column in columns]
+    apart = [array for rows, column in zip(large, columns) for array in (rows, column[rows])]
+    numbers = np.concatenate([np.asarray(array).astype("<u8") for array in ([len(rows) for rows in large], keys, *apart)])
     store, path = fs.FileSystem.from_uri(folder)
     name = f"{uuid.uuid4().hex}.bin"
     store.create_dir(path)
     with store.open_output_stream(f"{path}/{name}") as out:
-        for array in arrays:
-            out.write(np.ascontiguousarray(array).data.cast("B") if len(array) else b"")
+        out.write(numbers.tobytes())
+        for column in columns:
+            out.write(np.minimum(column, 255).astype(np.uint8).tobytes())
     return f"{folder}/{name}"
 
 
@@ -93,28 +100,32 @@ def map_file(uri: str) -> np.ndarray:
 
 @dataclass
 class SortedFiles:
-    """Sorted 64-bit keys in several files, each followed by columns of values."""
+    """Tables of sorted 64-bit keys and whole numbers, in several files."""
 
     files: list[str]
     rows: list[int]
-    columns: list[str]
+    columns: int
 
-    def find(self, part: np.ndarray, keys: np.ndarray, columns: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Row in its file (-1: none) and the first columns' values (0: none) for each key; sorted by part and key."""
-        row, values = np.full(len(keys), -1), [np.zeros(len(keys)) for _ in range(columns)]
+    def find(self, part: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row in its file (-1: none) and numbers (0: none) for each key; sorted by part and key."""
+        row, values = np.full(len(keys), -1), np.zeros((self.columns, len(keys)))
         edges = np.searchsorted(part, np.arange(len(self.files) + 1))
         for uri, size, a, b in zip(self.files, self.rows, edges, edges[1:]):
             if a < b and size:
                 data = map_file(uri)
-                sorted_keys = data[: size * 8].view("<u8")
+                small = data[len(data) - size * self.columns :].reshape(self.columns, size)
+                numbers = data[: len(data) - small.size].view("<u8")
+                sorted_keys, apart = numbers[self.columns : self.columns + size], numbers[self.columns + size :]
                 at = np.minimum(np.searchsorted(sorted_keys, keys[a:b]), size - 1)
-                found = sorted_keys[at] == keys[a:b]
-                row[a:b] = np.where(found, at, -1)
-                offset = size * 8
-                for kind, value in zip(self.columns, values):
-                    width = np.dtype(kind).itemsize * size
-                    value[a:b] = np.where(found, data[offset : offset + width].view(kind)[at], 0)
-                    offset += width
+                found = np.flatnonzero(sorted_keys[at] == keys[a:b])
+                at = at[found]
+                row[a + found] = at
+                for column, value, count in zip(small, values, numbers[: self.columns].astype(int)):
+                    number = column[at].astype(float)
+                    large = np.flatnonzero(number == 255)
+                    number[large] = apart[count : 2 * count][np.searchsorted(apart[:count], at[large].astype(np.uint64))]
+                    value[a + found] = number
+                    apart = apart[2 * count :]
         return row, values
 
 
@@ -178,22 +189,23 @@ class LanguageModel:
     def scores(self, hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, base score and score of each text, in decimal logarithms."""
         distinct, inverse = np.unique(np.append(hashes, START), return_inverse=True)
-        number, (count, before, total, backoff) = numbered(self.words, self.followers, distinct)
+        number, count, (before, *after) = numbered(self.words, self.followers, distinct)
         word, start = inverse[:-1], inverse[-1]
         last = preceding(word, ends, start)
         chance = discounted(before, self.discounts[0]) / max(1, self.pair_kinds) + self.word_backoff / (self.vocabulary + 1)
 
         pair = np.append(pair_keys(number, last, word), pair_keys(number, start, start))
         pairs, which = np.unique(pair, return_inverse=True)
-        before, pair_total, pair_backoff = (x[which] for x in find_spread(self.pairs, spread(pairs, len(self.pairs.files)), pairs, 3))
-        chance = interpolated(before[:-1], self.discounts[1], total[last], backoff[last], chance[word])
+        before, *after_pair = find_spread(self.pairs, spread(pairs, len(self.pairs.files)), pairs)
+        chance = interpolated(before[which[:-1]], self.discounts[1], after, last, chance[word])
 
         context = preceding(np.arange(len(word)), ends, len(word))
-        known = np.flatnonzero((pair_total[context] > 0) & (number[word] >= 0))
-        file, key = triple_keys(pair[context][known], number[word][known].astype(np.uint64), self.most(count, last, ends, start)[known], self.tokens, len(self.triples.files))
+        known = np.flatnonzero((pair[context] != NO_PAIR) & (number[word] >= 0))
+        most = self.most(count, last, ends, start)
+        file, key = triple_keys(pair[context][known], number[word][known].astype(np.uint64), most[known], self.tokens, len(self.triples.files))
         seen = np.zeros(len(word))
-        seen[known] = find_spread(self.triples, file, key, 1)[0]
-        chance = interpolated(seen, self.discounts[2], pair_total[context], pair_backoff[context], chance)
+        seen[known] = find_spread(self.triples, file, key)[0]
+        chance = interpolated(seen, self.discounts[2], after_pair, which[context], chance)
 
         base = np.log10((count[word] + 1) / (self.tokens + self.vocabulary + 1))
         sums = [np.add.reduceat(x, np.append(0, ends[:-1])) for x in ((count[word] > 0).astype(np.int64), base, np.log10(chance))]
@@ -216,9 +228,12 @@ def discounted(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
     return np.maximum(counts - discount[np.minimum(counts, 3).astype(int)], 0)
 
 
-def interpolated(counts: np.ndarray, discount: np.ndarray, total: np.ndarray, backoff: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chance after a context seen ``total`` times, given the chance after the shorter context."""
-    return discounted(counts, discount) / np.maximum(total, 1) + np.where(total > 0, backoff, 1.0) * shorter
+def interpolated(counts: np.ndarray, discount: np.ndarray, after: list[np.ndarray], context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance after a context, given what follows each context (see :func:`sides`) and the chance after the shorter one."""
+    one, two, more, rest = after
+    total = one + 2 * two + rest
+    backoff = np.where(total > 0, (discount[1] * one + discount[2] * two + discount[3] * more) / np.maximum(total, 1), 1.0)
+    return discounted(counts, discount) / np.maximum(total, 1)[context] + backoff[context] * shorter
 
 
 def pair_keys(number: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -241,32 +256,29 @@ def triple_keys(context: np.ndarray, word: np.ndarray, most: np.ndarray, tokens:
     return ((context % np.uint64(files) + word % shares) % np.uint64(files)).astype(np.int64), mixed(context + word * np.uint64(3))
 
 
-def numbered(words: SortedFiles, followers: SortedFiles | None, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Number (-1: unknown) and count of sorted hashes; with ``followers`` also words before, total after, and backoff weight."""
+def numbered(words: SortedFiles, followers: SortedFiles | None, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Number (-1: unknown) and count of sorted hashes, and what ``followers`` says of them."""
     part = hash_range(hashes, len(words.files))
-    row, values = words.find(part, hashes, 1)
+    row, (count,) = words.find(part, hashes)
     first = np.cumsum([0, *words.rows[:-1]])
     number = np.where(row < 0, -1, row + first[part])
     if followers is None:
-        return number, values
+        return number, count, None
     known = np.flatnonzero(number >= 0)  # their numbers are sorted, as the hashes are
-    more = [np.zeros(len(hashes)) for _ in range(3)]
-    _, found = followers.find(part[known], number[known].astype(np.uint64), 3)
-    for all_values, some in zip(more, found):
-        all_values[known] = some
-    return number, values + more
+    values = np.zeros((followers.columns, len(hashes)))
+    values[:, known] = followers.find(part[known], number[known].astype(np.uint64))[1]
+    return number, count, values
 
 
-def find_spread(files: SortedFiles, part: np.ndarray, keys: np.ndarray, columns: int) -> list[np.ndarray]:
-    """The first columns' values of keys in any order."""
+def find_spread(files: SortedFiles, part: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The numbers of keys in any order."""
     order = np.lexsort((keys, part))
-    found = [np.zeros(len(keys)) for _ in range(columns)]
-    for values, some in zip(found, files.find(part[order], keys[order], columns)[1]):
-        values[order] = some
-    return found
+    values = np.empty((files.columns, len(keys)))
+    values[:, order] = files.find(part[order], keys[order])[1]
+    return values
 
 
-def in_order(written: list, parts: int, columns: list[str]) -> SortedFiles:
+def in_order(written: list, parts: int, columns: int) -> SortedFiles:
     """The files by part; parts that got no rows have none."""
     files = {row["part"]: row for row in written}
     return SortedFiles([files[i]["file"] if i in files else "" for i in range(parts)], [files[i]["rows"] if i in files else 0 for i in range(parts)], columns)
@@ -275,37 +287,39 @@ def in_order(written: list, parts: int, columns: list[str]) -> SortedFiles:
 def sides(context: np.ndarray, ending: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
     """What counted sequences say of the shorter ones in them.
 
-    For each: the sequences that end with it, the sum of counts that it is the context of, and how many
-    of those counts are 1, 2 and more.
+    For each: the sequences that end with it; of those that it is the context of, how many have a count of 1,
+    of 2 and of more; and the sum of the latter's counts.
     """
     none, one = np.zeros(len(count), np.uint64), np.ones(len(count), np.uint64)
-    few = [(count == 1).astype(np.uint64), (count == 2).astype(np.uint64), (count >= 3).astype(np.uint64)]
-    return summed([[context, none, count, *few], [ending, one, none, none, none, none]])
+    more = count >= 3
+    few = [x.astype(np.uint64) for x in (count == 1, count == 2, more, count * more)]
+    return summed([[context, none, *few], [ending, one, none, none, none, none]])
 
 
-def backoff_weight(discount: np.ndarray, total: np.ndarray, few: list[np.ndarray]) -> np.ndarray:
-    return (sum(d * n for d, n in zip(discount[1:], few)) / np.maximum(total, 1)).astype("<f4")
+WRITTEN = "part long, data binary, length int, file string, rows long, kinds array<long>"
 
 
-def how_many(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3, 4, and 3 or more."""
-    return [int((counts == i).sum()) for i in range(1, 5)] + [int((counts >= 3).sum())]
+def written_row(length: int, file: str, counts: np.ndarray) -> dict[str, list]:
+    """Tells of a file of sequences of ``length`` words: how many counts are 1, 2, 3, 4, and 3 or more, and their sum."""
+    kinds = [*(int((counts == i).sum()) for i in range(1, 5)), int((counts >= 3).sum()), int(counts.sum())]
+    return {"data": [None], "length": [length], "file": [file], "rows": [len(counts)], "kinds": [kinds]}
 
 
-COUNTED = "part long, data binary, file string, rows long, kinds array<long>"
+def summed_up(parts: DataFrame, step: Callable[[pd.DataFrame], tuple[dict[str, list], Iterator[tuple[int, bytes]]]]) -> DataFrame:
+    """Let ``step`` write a file for each part and pass on what it says to the parts of the next step.
 
+    Rows that tell of files go along under numbers below zero.
+    """
 
-def with_file(part: int, file: str, rows: int, kinds: list[int], parts: list[tuple[int, bytes]]) -> pd.DataFrame:
-    """A row for the file written, whose part is below zero, and one for each part of the next step."""
-    none = [None] * len(parts)
-    return pd.DataFrame({"part": [-1 - part, *(p for p, _ in parts)], "data": [None, *(d for _, d in parts)],
-                         "file": [file, *none], "rows": [rows] + [0] * len(parts), "kinds": [kinds, *none]})
-
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        if key[0] < 0:
+            return rows
+        row, parts = step(rows)
+        following = pd.DataFrame(list(parts), columns=["part", "data"]).assign(length=0, file=None, rows=0, kinds=None)
+        written = pd.DataFrame({"part": [-1 - key[0]], **row})
+        return pd.concat([written, following]) if len(following) else written
 
-def files_of(counted: DataFrame, parts: int, columns: list[str]) -> tuple[SortedFiles, np.ndarray]:
-    """The files that :func:`with_file` told of, and the discounts for their counts."""
-    written = counted.where("part < 0").select((-1 - F.col("part")).alias("part"), "file", "rows", "kinds").collect()
-    return in_order(written, parts, columns), discounts(sum((np.array(r["kinds"][:4]) for r in written), np.zeros(4)))
+    return parts.groupBy("part").applyInPandas(run, WRITTEN)
 
 
 def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
@@ -326,17 +340,17 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
 
     def write_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         word, count = summed([unpacked(x, 2) for x in rows["data"]])
-        return pd.DataFrame({"part": [key[0]], "file": [write_arrays(folder, word, count)], "rows": [len(word)], "total": [int(count[word != START].sum())]})
+        return pd.DataFrame({"part": [key[0]], "file": [write_table(folder, word, count)], "rows": [len(word)], "total": [int(count[word != START].sum())]})
 
     schema = "part long, file string, rows long, total long"
     written = texts.mapInArrow(count_words, "part long, data binary").groupBy("part").applyInPandas(write_words, schema).collect()
-    words, tokens = in_order(written, ranges, ["<u8"]), sum(r["total"] for r in written)
-    first, whole = np.cumsum([0, *words.rows]), "<u8" if tokens >= 1 << 32 else "<u4"
+    words, tokens = in_order(written, ranges, 1), sum(r["total"] for r in written)
+    first = np.cumsum([0, *words.rows])
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, ends in portions(batches):
             distinct, inverse = np.unique(np.append(hashes, START), return_inverse=True)
-            number, (count,) = numbered(words, None, distinct)
+            number, count, _ = numbered(words, None, distinct)
             word, start = inverse[:-1], inverse[-1]
             last = preceding(word, ends, start)
             context, word = pair_keys(number, preceding(last, ends, start), last), number[word].astype(np.uint64)
@@ -346,40 +360,36 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
             at, count = at[order], count[order]
             yield packed_rows(by_part(file[at], files, context[at], word[at], count))
 
-    def write_triples(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def write_triples(rows: pd.DataFrame) -> tuple:
         context, word, count = (np.concatenate(x) for x in zip(*(unpacked(x, 3) for x in rows["data"])))
         keys = triple_keys(context, word, np.zeros(1), tokens, files)[1]
         found, at = np.unique(keys, return_index=True)
         count = summed([[keys, count]])[1]
-        file = write_arrays(folder, found, count.astype(whole))
         statistics = sides(context[at], ((context[at] & NUMBER) << NUMBER_BITS) | word[at], count)
-        return with_file(key[0], file, len(found), how_many(count), list(by_part(spread(statistics[0], files), files, *statistics)))
+        return written_row(3, write_table(folder, found, count), count), by_part(spread(statistics[0], files), files, *statistics)
 
-    counted = stored(texts.mapInArrow(count_triples, "part long, data binary").groupBy("part").applyInPandas(write_triples, COUNTED))
-    triples, triple_discounts = files_of(counted, files, [whole])
-
-    def write_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        pair, before, total, *few = summed([unpacked(x, 6) for x in rows["data"]])
-        file = write_arrays(folder, pair, before.astype("<u4"), total.astype(whole), backoff_weight(triple_discounts, total, few))
+    def write_pairs(rows: pd.DataFrame) -> tuple:
+        pair, before, *after = summed([unpacked(x, 6) for x in rows["data"]])
         ends = before > 0  # all but the two starts before a text
         statistics = sides(pair[ends] >> NUMBER_BITS, pair[ends] & NUMBER, before[ends])
-        part = np.searchsorted(first, statistics[0].astype(np.int64), side="right") - 1
-        return with_file(key[0], file, len(pair), how_many(before), list(by_part(part, ranges, *statistics)))
-
-    counted = stored(counted.where("part >= 0").select("part", "data").groupBy("part").applyInPandas(write_pairs, COUNTED))
-    pairs, pair_discounts = files_of(counted, files, ["<u4", whole, "<f4"])
-
-    def write_followers(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        number, before, total, *few = summed([unpacked(x, 6) for x in rows["data"]])
-        file = write_arrays(folder, number, before, total, backoff_weight(pair_discounts, total, few))
-        return pd.DataFrame({"part": [key[0]], "file": [file], "rows": [len(number)], "kinds": [[*how_many(before), int(before.sum())]]})
-
-    followed = counted.where("part >= 0").select("part", "data").groupBy("part").applyInPandas(write_followers, "part long, file string, rows long, kinds array<long>").collect()
-    kinds = sum((np.array(r["kinds"]) for r in followed), np.zeros(6))
-    word_discounts, pair_kinds = discounts(kinds[:4]), int(kinds[5])
+        ranged = np.searchsorted(first, statistics[0].astype(np.int64), side="right") - 1
+        return written_row(2, write_table(folder, pair, before, *after), before), by_part(ranged, ranges, *statistics)
+
+    def write_followers(rows: pd.DataFrame) -> tuple:
+        number, before, *after = summed([unpacked(x, 6) for x in rows["data"]])
+        return written_row(1, write_table(folder, number, before, *after), before), iter(())
+
+    counted = texts.mapInArrow(count_triples, "part long, data binary")
+    for step in (write_triples, write_pairs, write_followers):
+        counted = summed_up(counted, step)
+    written = counted.select((-1 - F.col("part")).alias("part"), "length", "file", "rows", "kinds").collect()
+    by_length = [[row for row in written if row["length"] == length] for length in (1, 2, 3)]
+    kinds = [sum((np.array(row["kinds"]) for row in rows), np.zeros(6)) for rows in by_length]
+    discount, pair_kinds = [discounts(x[:4]) for x in kinds], int(kinds[0][5])
+    followers, pairs, triples = (in_order(rows, *shape) for rows, shape in zip(by_length, ((ranges, 5), (files, 5), (files, 1))))
     return LanguageModel(
-        folder, words, in_order(followed, ranges, ["<u8", "<u8", "<f4"]), pairs, triples, tokens, max(0, sum(words.rows) - 1), pair_kinds,
-        [word_discounts, pair_discounts, triple_discounts], float((word_discounts[1:] * kinds[[0, 1, 4]]).sum() / max(1, pair_kinds)),
+        folder, words, followers, pairs, triples, tokens, max(0, sum(words.rows) - 1), pair_kinds,
+        discount, float((discount[0][1:] * kinds[0][[0, 1, 4]]).sum() / max(1, pair_kinds)),
     )
 
 
