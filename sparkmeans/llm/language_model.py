@@ -62,24 +62,40 @@ def summed(rows: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [keys[order][starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values)]
 
 
-def write_table(folder: str, keys: np.ndarray, *columns: np.ndarray) -> str:
+def write_table(folder: str, keys: np.ndarray, *columns: np.ndarray, short: bool = False) -> str:
     """Write sorted keys and whole numbers for each to a new file; only a task that succeeds tells its name.
 
-    Nearly all numbers are small and take one byte; those of 255 or more also stand apart, with their rows.
+    Few combinations of numbers occur, so each row holds the place of its own among them.  ``short`` keeps only the first
+    48 bits of keys, which must be spread evenly: 16 by an index of where rows with these bits begin, 32 in each row.
     """
-    large = [np.flatnonzero(column >= 255) for column in columns]
-    apart = [array for rows, column in zip(large, columns) for array in (rows, column[rows])]
-    numbers = np.concatenate([np.asarray(array).astype("<u8") for array in ([len(rows) for rows in large], keys, *apart)])
+    mark = np.zeros(len(keys), np.uint64)
+    for column in columns:
+        mark = mixed(mark + column.astype(np.uint64))
+    _, at, place = np.unique(mark, return_index=True, return_inverse=True)
+    place = place.astype(np.min_scalar_type(len(at)))
+    head = [len(keys), len(at), place.itemsize, *(column[at] for column in columns)]
+    index = [np.searchsorted(keys >> np.uint64(48), np.arange(1 << 16, dtype=np.uint64)), len(keys), (keys >> np.uint64(16)) & NUMBER]
     store, path = fs.FileSystem.from_uri(folder)
     name = f"{uuid.uuid4().hex}.bin"
     store.create_dir(path)
     with store.open_output_stream(f"{path}/{name}") as out:
-        out.write(numbers.tobytes())
-        for column in columns:
-            out.write(np.minimum(column, 255).astype(np.uint8).tobytes())
+        for kind, arrays in (("<u8", head), ("<u4", index) if short else ("<u8", [keys])):
+            out.write(np.concatenate([np.atleast_1d(array).astype(kind) for array in arrays]).tobytes())
+        out.write(place.tobytes())
     return f"{folder}/{name}"
 
 
+def first_places(index: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key of a table with ``short`` keys is, or would be; searches all keys at once, by halves."""
+    begin, end = (index[(keys >> np.uint64(48)).astype(int) + i].astype(int) for i in (0, 1))
+    wanted = (keys >> np.uint64(16)) & NUMBER
+    while (unsettled := begin < end).any():
+        middle = (begin + end) // 2
+        below = rows[np.minimum(middle, len(rows) - 1)] < wanted
+        begin, end = np.where(unsettled & below, middle + 1, begin), np.where(unsettled & ~below, middle, end)
+    return begin
+
+
 def map_file(uri: str) -> np.ndarray:
     """The file's bytes, mapped; files of a remote store are first copied to the worker's own folder."""
 
@@ -100,34 +116,41 @@ def map_file(uri: str) -> np.ndarray:
 
 @dataclass
 class SortedFiles:
-    """Tables of sorted 64-bit keys and whole numbers, in several files."""
+    """Tables of sorted keys and whole numbers, in several files (see :func:`write_table`)."""
 
     files: list[str]
     rows: list[int]
     columns: int
+    short: bool = False
 
     def find(self, part: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row in its file (-1: none) and numbers (0: none) for each key; sorted by part and key."""
+        """Row in its file (-1: none) and numbers (0: none) for each key; sorted by part."""
         row, values = np.full(len(keys), -1), np.zeros((self.columns, len(keys)))
         edges = np.searchsorted(part, np.arange(len(self.files) + 1))
         for uri, size, a, b in zip(self.files, self.rows, edges, edges[1:]):
             if a < b and size:
-                data = map_file(uri)
-                small = data[len(data) - size * self.columns :].reshape(self.columns, size)
-                numbers = data[: len(data) - small.size].view("<u8")
-                sorted_keys, apart = numbers[self.columns : self.columns + size], numbers[self.columns + size :]
-                at = np.minimum(np.searchsorted(sorted_keys, keys[a:b]), size - 1)
-                found = np.flatnonzero(sorted_keys[at] == keys[a:b])
-                at = at[found]
-                row[a + found] = at
-                for column, value, count in zip(small, values, numbers[: self.columns].astype(int)):
-                    number = column[at].astype(float)
-                    large = np.flatnonzero(number == 255)
-                    number[large] = apart[count : 2 * count][np.searchsorted(apart[:count], at[large].astype(np.uint64))]
-                    value[a + found] = number
-                    apart = apart[2 * count :]
+                at, found = self.look_up(map_file(uri), keys[a:b])
+                row[a:b][at >= 0] = at[at >= 0]
+                values[:, a:b][:, at >= 0] = found
         return row, values
 
+    def look_up(self, data: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each key (-1: none), and the numbers of those found."""
+        rows, kinds, width = (int(x) for x in data[:24].view("<u8"))
+        head = 24 + 8 * self.columns * kinds
+        numbers, places = data[24:head].view("<u8").reshape(self.columns, kinds), data[len(data) - rows * width :].view(f"<u{width}")
+        stored_keys = data[head : len(data) - rows * width].view("<u4" if self.short else "<u8")
+        if self.short:
+            index, stored_keys = stored_keys[: (1 << 16) + 1], stored_keys[(1 << 16) + 1 :]
+            at = first_places(index, stored_keys, keys)
+            inside = at < index[(keys >> np.uint64(48)).astype(int) + 1]
+            keys = (keys >> np.uint64(16)) & NUMBER
+        else:
+            at = np.searchsorted(stored_keys, keys)
+            inside = at < rows
+        at = np.where(inside & (stored_keys[np.minimum(at, rows - 1)] == keys), at, -1)
+        return at, numbers[:, places[at[at >= 0]]]
+
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows, the hashes of their tokens (each text's end included), and where each text's tokens end."""
@@ -196,7 +219,7 @@ class LanguageModel:
 
         pair = np.append(pair_keys(number, last, word), pair_keys(number, start, start))
         pairs, which = np.unique(pair, return_inverse=True)
-        before, *after_pair = find_spread(self.pairs, spread(pairs, len(self.pairs.files)), pairs)
+        before, *after_pair = find_spread(self.pairs, spread(pairs, len(self.pairs.files)), mixed(pairs))
         chance = interpolated(before[which[:-1]], self.discounts[1], after, last, chance[word])
 
         context = preceding(np.arange(len(word)), ends, len(word))
@@ -278,10 +301,10 @@ def find_spread(files: SortedFiles, part: np.ndarray, keys: np.ndarray) -> np.nd
     return values
 
 
-def in_order(written: list, parts: int, columns: int) -> SortedFiles:
+def in_order(written: list, parts: int, columns: int, short: bool = False) -> SortedFiles:
     """The files by part; parts that got no rows have none."""
     files = {row["part"]: row for row in written}
-    return SortedFiles([files[i]["file"] if i in files else "" for i in range(parts)], [files[i]["rows"] if i in files else 0 for i in range(parts)], columns)
+    return SortedFiles([files[i]["file"] if i in files else "" for i in range(parts)], [files[i]["rows"] if i in files else 0 for i in range(parts)], columns, short)
 
 
 def sides(context: np.ndarray, ending: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
@@ -325,7 +348,9 @@ def summed_up(parts: DataFrame, step: Callable[[pd.DataFrame], tuple[dict[str, l
 def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
     """Count the model over all texts; a missing one is empty and still has an end.
 
-    Holds up to 2**32 different words.  Words and triples are known by 64-bit hashes.
+    Holds up to 2**32 different words.  Words are known by 64-bit hashes, pairs and triples by 48 bits
+    within one of the files, each of which holds about ``TEXT_PER_FILE`` bytes' worth: one look-up in 100 million
+    finds a pair or triple that isn't there.
     """
     texts = docs.select(column(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -366,14 +391,16 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
         found, at = np.unique(keys, return_index=True)
         count = summed([[keys, count]])[1]
         statistics = sides(context[at], ((context[at] & NUMBER) << NUMBER_BITS) | word[at], count)
-        return written_row(3, write_table(folder, found, count), count), by_part(spread(statistics[0], files), files, *statistics)
+        return written_row(3, write_table(folder, found, count, short=True), count), by_part(spread(statistics[0], files), files, *statistics)
 
     def write_pairs(rows: pd.DataFrame) -> tuple:
         pair, before, *after = summed([unpacked(x, 6) for x in rows["data"]])
         ends = before > 0  # all but the two starts before a text
         statistics = sides(pair[ends] >> NUMBER_BITS, pair[ends] & NUMBER, before[ends])
         ranged = np.searchsorted(first, statistics[0].astype(np.int64), side="right") - 1
-        return written_row(2, write_table(folder, pair, before, *after), before), by_part(ranged, ranges, *statistics)
+        order = np.argsort(mixed(pair))
+        file = write_table(folder, mixed(pair)[order], *(x[order] for x in (before, *after)), short=True)
+        return written_row(2, file, before), by_part(ranged, ranges, *statistics)
 
     def write_followers(rows: pd.DataFrame) -> tuple:
         number, before, *after = summed([unpacked(x, 6) for x in rows["data"]])
@@ -386,7 +413,7 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
     by_length = [[row for row in written if row["length"] == length] for length in (1, 2, 3)]
     kinds = [sum((np.array(row["kinds"]) for row in rows), np.zeros(6)) for rows in by_length]
     discount, pair_kinds = [discounts(x[:4]) for x in kinds], int(kinds[0][5])
-    followers, pairs, triples = (in_order(rows, *shape) for rows, shape in zip(by_length, ((ranges, 5), (files, 5), (files, 1))))
+    followers, pairs, triples = (in_order(rows, *shape) for rows, shape in zip(by_length, ((ranges, 5), (files, 5, True), (files, 1, True))))
     return LanguageModel(
         folder, words, followers, pairs, triples, tokens, max(0, sum(words.rows) - 1), pair_kinds,
         discount, float((discount[0][1:] * kinds[0][[0, 1, 4]]).sum() / max(1, pair_kinds)),
