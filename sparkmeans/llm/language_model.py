@@ -55,11 +55,16 @@ def unpacked(data: bytes, count: int) -> list[np.ndarray]:
 
 
 def summed(rows: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """Add up the values of equal keys; keys come first and sorted."""
-    keys, *values = (np.concatenate(x) for x in zip(*rows))
+    """Add up the values of equal keys; keys come first and sorted.  Copies one column at a time."""
+    keys = np.concatenate([row[0] for row in rows])
     order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
-    return [keys[order][starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values)]
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    found = [keys[starts]]
+    for i in range(1, len(rows[0])):
+        values = np.concatenate([row[i] for row in rows])[order]
+        found.append(np.add.reduceat(values, starts) if len(keys) else values)
+    return found
 
 
 def write_table(folder: str, keys: np.ndarray, *columns: np.ndarray, short: bool = False) -> str:
