@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sparkmeans.functions.search import nearest_by_search
 
 METRICS = ("sum_diff", "sq_euclidean", "known_diff")
-UNROLL_LIMIT = 512
+UNROLL_LIMIT = 64
 
 Centers = Sequence[tuple[int, Sequence[float]]]
 
