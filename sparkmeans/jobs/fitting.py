@@ -157,8 +157,13 @@ def fit_history_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_sizes_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines labelled by each final centroid of the 1D temperature fit (0 allowed)."""
     df, names = temperature_points(spark, tables_dir)
-    model = fit_lines_1d(df, names, 4)
-    counts = label(df.select(*names), names, model).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("lines"))
+    # Equal temperatures get equal labels, so the lines are counted through the table that the fit has reduced them to.
+    reduced, release = materialize(compress_points(df, names, ORDER))
+    try:
+        model = fit_reduced(reduced, names, 4, train_ties="highest", max_iter=MAX_ROUNDS)
+    finally:
+        release()
+    counts = label(reduced.select("_w", *names), names, model).groupBy("cluster_id").agg(F.sum("_w").alias("lines"))
     every = centers_frame(spark, model.centers)
     return every.join(F.broadcast(counts), "cluster_id", "left").select(
         "cluster_id", F.col("center")[0].alias("center"),

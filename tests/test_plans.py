@@ -1,6 +1,6 @@
 """Physical plans: scoring is narrow, scans read only what they need, parsing is not repeated."""
 
-from sparkmeans.jobs import readings, scoring
+from sparkmeans.jobs import fitting, readings, scoring
 
 
 def plan_text(df) -> str:
@@ -27,3 +27,8 @@ def test_update_shuffles_partial_aggregates_only(spark, data_dir):
     plan = plan_text(scoring.centroid_mean_nd(spark, f"{data_dir}/sf0.001"))
     assert "partial_avg" in plan or "partial_sum" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_cluster_sizes_parse_the_lines_once(spark, data_dir):
+    """The fit has read and reduced the lines; counting them must not read them again."""
+    assert "FileScan" not in plan_text(fitting.cluster_sizes_1d(spark, f"{data_dir}/sf0.001"))
