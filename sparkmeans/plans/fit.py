@@ -79,19 +79,22 @@ class ClusterModel:
 ROWS_PER_TASK = 100_000
 
 
-def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None = None) -> tuple[DataFrame, Callable[[], None]]:
+def materialize(df: DataFrame, spread: bool = True, rows_per_task: int | None = None,
+                together: Sequence[str] = ()) -> tuple[DataFrame, Callable[[], None]]:
     """Checkpoint ``df`` into the shared checkpoint folder and cache the result.
 
     With ``spread`` the rows are dealt round-robin into one partition per ``rows_per_task``
-    rows, so each round's tasks are sized by the data alone, however large it is.  Returns
-    the new DataFrame and a function that releases the cache.
+    rows, so each round's tasks are sized by the data alone, however large it is.  With ``together``
+    the partitions are ranges of those columns instead, so that groups of the first one can be summed
+    within tasks.  Returns the new DataFrame and a function that releases the cache.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     staged = df.persist(StorageLevel.MEMORY_AND_DISK)
     if spread:
         rows = staged.count()
-        source = staged.repartition(max(1, -(-rows // (rows_per_task or ROWS_PER_TASK))))
+        parts = max(1, -(-rows // (rows_per_task or ROWS_PER_TASK)))
+        source = staged.repartitionByRange(parts, *together) if together else staged.repartition(parts)
     else:
         source = staged
     cut = source.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -152,7 +155,8 @@ def fit(
     if init is None and not order_by:
         raise ValueError("order_by is required for seeding")
 
-    compressed, release = materialize(compress_points(points, features, order_by if init is None else None, shard))
+    compressed, release = materialize(compress_points(points, features, order_by if init is None else None, shard),
+                                      together=[shard, *features] if shard else ())
     try:
         return fit_reduced(compressed, features, k, metric=metric, train_ties=train_ties, tol=tol,
                            max_iter=max_iter, shard=shard, init=init, on_round=on_round, done=done)

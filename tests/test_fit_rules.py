@@ -4,11 +4,12 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmeans.jobs import fitting
 from sparkmeans.jobs.readings import VALID_TEMPERATURE_LINES_SQL, VALID_WEATHER_LINES_SQL
 from sparkmeans.operators.features import valid_line_points
-from sparkmeans.plans.fit import fit, label
+from sparkmeans.plans.fit import fit, label, materialize
 from tests import brute
 
 
@@ -157,3 +158,13 @@ def test_minibatch_cycle_reaches_exact_means(spark, scratch_dir):
     again, _ = fit_minibatch(pts, names, 2, ["file_name", "byte_offset"], scratch_dir + "/batches",
                              batches=3, steps=3, tol=-1.0)
     assert again.centers == model.centers
+
+
+def test_rows_of_a_shard_lie_together(spark):
+    """Each round sums per shard within tasks, so a shard's rows may not be spread over all of them."""
+    rows = spark.range(2000).select((F.col("id") % 50).alias("shard"), F.col("id").cast("double").alias("x"))
+    spread, release = materialize(rows, rows_per_task=200, together=["shard", "x"])
+    pieces = spread.select("shard", F.spark_partition_id().alias("part")).distinct().count()
+    assert spread.count() == 2000 and 1 < spread.rdd.getNumPartitions() <= 10
+    assert pieces <= 50 + 10
+    release()
