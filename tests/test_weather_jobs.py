@@ -12,6 +12,8 @@ from sparkmeans.functions import distance
 from sparkmeans.functions.distance import ScaledDifference, with_nearest
 from sparkmeans.jobs.files import cluster_text_folder
 from sparkmeans.jobs.weather import POSSIBLE, cluster_clean_lines, fill_gaps, group_stations, refresh_by_month, sensor_drift
+from sparkmeans.jobs.common import WEATHER
+from sparkmeans.operators.cleaning import clean_lines
 from sparkmeans.operators.features import valid_line_points
 from sparkmeans.plans.labelled_files import cluster_lines, label_new_lines
 from sparkmeans.plans.refresh import refresh_model
@@ -183,3 +185,11 @@ def test_large_models_give_the_same_labels(spark, monkeypatch, metric):
     short = with_nearest(table, ["a", "b", "c"], centers, metric).collect()
     monkeypatch.setattr(distance, "UNROLL_LIMIT", 1)
     assert with_nearest(table, ["a", "b", "c"], centers, metric).collect() == short
+
+
+def test_cleaning_reads_the_lines_once_for_each_kind_of_removed_line(spark, readings, scratch_dir):
+    """Unusable lines take one pass and repeated ones another; what is kept comes from a stored table."""
+    readings.write.parquet(scratch_dir + "/readings")
+    kept, removed, _ = clean_lines(spark.read.parquet(scratch_dir + "/readings"), WEATHER, POSSIBLE)
+    passes = [df._jdf.queryExecution().optimizedPlan().toString().count("arrived_at#") for df in (kept, removed)]
+    assert passes == [0, 2]
