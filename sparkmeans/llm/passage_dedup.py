@@ -32,7 +32,7 @@ BUCKET_BYTES = 48 << 20
 COMMON_PAIR_BYTES = 10
 ZSTD_LEVEL = 6
 PLACE = np.dtype([("id", "<i8"), ("mark", "<i4"), ("word", "<i4"), ("windows", "<i4")])
-SPAN = "id long, mark int, first int, until int"
+SPANS = "id long, mark int, first array<int>, until array<int>"
 
 
 def find_stretches(hashes: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,13 +68,13 @@ def window_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
     """Texts of about ``TEXT_AT_ONCE`` bytes together, smallest ids first, with their ids and marks."""
     for batch in batches:
-        batch = batch.take(pa.array(np.argsort(batch["id"].to_numpy(), kind="stable")))
-        ids, marks = batch["id"].to_numpy(), batch["mark"].to_numpy()
-        ends = np.cumsum(batch["size"].to_numpy())
+        order = np.argsort(batch["id"].to_numpy(), kind="stable")
+        ids, marks = batch["id"].to_numpy()[order], batch["mark"].to_numpy()[order]
+        ends = np.cumsum(batch["size"].to_numpy()[order])
         begin = 0
         while begin < len(ids):
             end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + TEXT_AT_ONCE)))
-            yield [t.as_buffer().to_pybytes() for t in batch["text"].slice(begin, end - begin)], ids[begin:end], marks[begin:end]
+            yield [batch["text"][i].as_buffer().to_pybytes() for i in order[begin:end].tolist()], ids[begin:end], marks[begin:end]
             begin = end
 
 
@@ -139,51 +139,82 @@ def _pack(texts: list[bytes], ids: np.ndarray, marks: np.ndarray, buckets: int,
     return pa.record_batch({"bucket": bucket[order[edges[:-1]]], "packed": pa.array(packed, pa.binary()), "repeats": pa.array(repeats, pa.binary())})
 
 
+def unpack_stretches(row: bytes) -> tuple[np.ndarray, bytes]:
+    """The places of stretches, and their words."""
+    count = int.from_bytes(row[:4], "little")
+    content = pa.decompress(row[8:], int.from_bytes(row[4:8], "little"), codec="zstd", asbytes=True)
+    place, offset = np.empty(count, PLACE), 0
+    for field in PLACE.names:
+        place[field] = np.frombuffer(content, PLACE[field], count, offset)
+        offset += count * PLACE[field].itemsize
+    return place, content[offset:]
+
+
 def judge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans of words, ``first`` to before ``until``, that smaller documents hold too."""
-    places, strings = [], []
-    for row in rows["packed"]:
-        count = int.from_bytes(row[:4], "little")
-        content = pa.decompress(row[8:], int.from_bytes(row[4:8], "little"), codec="zstd", asbytes=True)
-        sent, offset = np.empty(count, PLACE), 0
-        for field in PLACE.names:
-            sent[field] = np.frombuffer(content, PLACE[field], count, offset)
-            offset += count * PLACE[field].itemsize
-        places.append(sent)
-        strings.append(content[offset:])
-    place = np.concatenate(places)
-    data = b"\n".join(s for s in strings if s)
-    hashes, starts, ends = hash_words(data)
-    # Every window's place: its stretch, and its first word among all words here.
-    stretch = np.repeat(np.arange(len(place)), place["windows"])
-    nth = np.arange(len(stretch)) - np.repeat(np.cumsum(place["windows"]) - place["windows"], place["windows"])
-    words = place["windows"].astype(np.int64) + WINDOW - 1
-    word = (np.cumsum(words) - words)[stretch] + nth
-    key = window_keys(hashes, word)
+    """For each text the spans of words, ``first`` to before ``until``, that smaller documents hold too.
+
+    Words are hashed one packed string at a time; of the whole bucket only the windows are held.
+    """
+    places, strings, found, sent, size = [], [], [], 0, 0
+    for place, string in map(unpack_stretches, rows["packed"]):
+        if not len(place):
+            continue
+        hashes, starts, ends = hash_words(string)
+        # Every window's place: its stretch, and its first word among all words here.
+        stretch = np.repeat(np.arange(len(place)), place["windows"])
+        nth = np.arange(len(stretch)) - np.repeat(np.cumsum(place["windows"]) - place["windows"], place["windows"])
+        words = place["windows"].astype(np.int64) + WINDOW - 1
+        word = (np.cumsum(words) - words)[stretch] + nth
+        found.append((window_keys(hashes, word), starts[word] + size, ends[word + WINDOW - 1] + size, (stretch + sent).astype(np.int32), nth.astype(np.int32)))
+        places.append(place)
+        strings.append(string)
+        sent, size = sent + len(place), size + len(string)
+    known = np.frombuffer(b"".join(rows["repeats"]), PLACE)
+    spans = [(known["id"], known["mark"], known["word"], known["word"] + known["windows"] + WINDOW - 1)]
+    if found:
+        data = b"".join(strings)
+        strings.clear()
+        windows = [np.concatenate(column) for column in zip(*found)]
+        found.clear()
+        spans.append(repeated_spans(np.concatenate(places), data, *windows))
+    return by_text(*map(np.concatenate, zip(*spans)))
+
+
+def repeated_spans(place: np.ndarray, data: bytes, key: np.ndarray, start: np.ndarray, end: np.ndarray, stretch: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Id, mark, first word and end of each run of windows that smaller documents hold too."""
     ids = place["id"][stretch]
     order = np.lexsort((ids, key))
     group = np.flatnonzero(np.diff(key[order], prepend=key[order][:1] + np.uint64(1)))
     leader = np.repeat(order[group], np.diff(group, append=len(order)))
     later = ids[order] > ids[leader]
     repeated, leader = order[later], leader[later]
-    text = [(starts[x].tolist(), ends[x + WINDOW - 1].tolist()) for x in (word[repeated], word[leader])]
+    text = [(start[x].tolist(), end[x].tolist()) for x in (repeated, leader)]
     same = np.fromiter((data[a:b] == data[c:d] for a, b, c, d in zip(*text[0], *text[1])), bool, len(repeated))
     if not same.all():  # different windows with equal hashes: let the words themselves decide
         smallest: dict[bytes, int] = {}
-        windows = [data[a:b] for a, b in zip(starts[word].tolist(), ends[word + WINDOW - 1].tolist())]
+        windows = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
         for window, i in zip(windows, ids.tolist()):
             smallest[window] = min(i, smallest.get(window, i))
         repeated = np.flatnonzero([smallest[window] < i for window, i in zip(windows, ids.tolist())])
     repeated = np.sort(repeated)
     new = np.flatnonzero((np.diff(repeated, prepend=-2) != 1) | (np.diff(stretch[repeated], prepend=-1) != 0))
     at, last = repeated[new], repeated[np.append(new[1:], len(repeated)) - 1] if len(new) else repeated[:0]
-    known = np.frombuffer(b"".join(rows["repeats"]), PLACE)
     first = place["word"][stretch[at]] + nth[at]
-    return pd.DataFrame({
-        "id": np.concatenate((ids[at], known["id"])), "mark": np.concatenate((place["mark"][stretch[at]], known["mark"])),
-        "first": np.concatenate((first, known["word"])),
-        "until": np.concatenate((first + last - at + WINDOW, known["word"] + known["windows"] + WINDOW - 1)),
-    })
+    return ids[at], place["mark"][stretch[at]], first, first + last - at + WINDOW
+
+
+def by_text(ids: np.ndarray, marks: np.ndarray, first: np.ndarray, until: np.ndarray) -> pd.DataFrame:
+    """One row for each text, with all its spans in order; those that touch or overlap become one."""
+    order = np.lexsort((first, marks, ids))
+    ids, marks, first, until = (x[order] for x in (ids, marks, first, until))
+    text = np.flatnonzero((np.diff(ids, prepend=ids[:1] - 1) != 0) | (np.diff(marks, prepend=marks[:1]) != 0))
+    starts, ends = [], []
+    for a, b in zip(text.tolist(), [*text[1:].tolist(), len(ids)]):
+        reach = np.maximum.accumulate(until[a:b])
+        new = np.flatnonzero(np.append(True, first[a + 1 : b] > reach[:-1]))
+        starts.append(first[a:b][new])
+        ends.append(reach[np.append(new[1:], b - a) - 1])
+    return pd.DataFrame({"id": ids[text], "mark": marks[text], "first": pd.Series(starts, dtype=object), "until": pd.Series(ends, dtype=object)})
 
 
 def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,8 +233,8 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     over = sizes.groupBy("bucket").agg(F.sum("size").alias("size"), F.sum("apart").alias("apart")).where(F.col("size") > BUCKET_BYTES).collect()
     large, more = np.array([r["bucket"] for r in over], np.int64), sum(r["apart"] for r in over) // TEXT_PER_BUCKET + 1
     sent = texts.mapInArrow(lambda batches: pack_stretches(batches, buckets, large, more), "bucket long, packed binary, repeats binary")
-    spans = sent.groupBy("bucket").applyInPandas(judge_bucket, SPAN)
-    by_text = spans.groupBy("id", "mark").agg(F.sort_array(F.collect_set(F.struct("first", "until"))).alias("spans"))
+    spans = sent.groupBy("bucket").applyInPandas(judge_bucket, SPANS)
+    of_text = spans.groupBy("id", "mark").agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("first", "until")))).alias("spans"))
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept_text: string>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -221,7 +252,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
         return pa.StructArray.from_arrays([pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], list(outputs))
 
     rows = docs.select(*payload(docs, outputs), column(key).cast("long").alias("id"), F.hash(column(text)).alias("mark"), column(text).alias("text"))
-    return rows.join(stored(by_text), ["id", "mark"], "left").withColumn("cut", cut("text", "spans")).select(*unpacked(docs, outputs), "cut.*")
+    return rows.join(stored(of_text), ["id", "mark"], "left").withColumn("cut", cut("text", "spans")).select(*unpacked(docs, outputs), "cut.*")
 
 
 def remove_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,19 @@ def test_a_common_minimiser_is_spread():
     assert len(held) >= 10 and max(held.values()) < 150_000 < over["size"].max()
 
 
+def test_a_bucket_tells_of_each_text_once():
+    random.seed(10)
+    passages = [" ".join(f"word{random.randrange(10**6)}" for _ in range(40)) for _ in range(30)]
+    texts = [" / ".join(passages), " - ".join(passages), " + ".join(passages)]
+    batch = lambda i: pa.record_batch({"id": [i], "mark": pa.array([7], pa.int32()), "text": [texts[i]], "size": [len(texts[i])]})
+    none = np.array([], np.int64)
+    rows = pa.Table.from_batches(passage_dedup.pack_stretches(iter([batch(2), batch(0), batch(1)]), 1, none, 1)).to_pandas()
+    found = passage_dedup.judge_bucket(rows)
+    assert found["id"].tolist() == [1, 2]
+    for first, until in zip(found["first"], found["until"]):
+        assert (first.tolist(), until.tolist()) == ([41 * i for i in range(30)], [41 * i + 40 for i in range(30)])
+
+
 def test_simhash_links_close_fingerprints(spark, docs, empty):
     random.seed(5)
     centres = [random.getrandbits(64) for _ in range(150)]
