@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney trigram model, counted by Spark and mapped into memory by workers.
 
 1. Words are counted: every task adds up its own words, and each hash range of the vocabulary is summed and
-   written as sorted arrays.  A word's place in them is its number.
+   written as sorted arrays.  A word's place in them is its number, but the most frequent words come first, since small
+   numbers compress better.
 2. Triples of neighbouring words are counted by their context, the first two words.  Contexts that can be more
    frequent than a file is large are spread over several files by the third word.  Each file also says, for each pair,
    how many triples of the file end with it and what follows it.
@@ -35,6 +36,7 @@ from sparkmeans.llm.word_ids import remembered
 TEXT_AT_ONCE = 8 << 20
 TEXT_PER_RANGE = 48 << 20
 TEXT_PER_FILE = 12 << 20
+FREQUENT = 8_192  # words of each hash range that are numbered by how frequent they are
 START, END = np.uint64(1), np.uint64(2)  # stand for a text's start and end among the word hashes
 NUMBER_BITS = np.uint64(32)
 NUMBER = np.uint64((1 << 32) - 1)
@@ -287,17 +289,25 @@ def triple_keys(context: np.ndarray, word: np.ndarray, most: np.ndarray, tokens:
 def numbered(words: SortedFiles, followers: SortedFiles | None, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Number (-1: unknown) and count of sorted hashes, and what ``followers`` says of them."""
     part = hash_range(hashes, len(words.files))
-    row, (count,) = words.find(part, hashes)
-    first = np.cumsum([0, *words.rows[:-1]])
-    number = np.where(row < 0, -1, row + first[part])
+    row, (count, rank) = words.find(part, hashes)
+    ranges = len(words.files)
+    first = np.cumsum([FREQUENT * ranges, *words.rows[:-1]])
+    number = np.where(rank > 0, (rank.astype(np.int64) - 1) * ranges + part, np.where(row < 0, -1, row + first[part]))
     if followers is None:
         return number, count, None
-    known = np.flatnonzero(number >= 0)  # their numbers are sorted, as the hashes are
+    known = np.flatnonzero(number >= 0)
     values = np.zeros((followers.columns, len(hashes)))
     values[:, known] = followers.find(part[known], number[known].astype(np.uint64))[1]
     return number, count, values
 
 
+def number_range(words: SortedFiles, number: np.ndarray) -> np.ndarray:
+    """The hash range of each word, given its number (see :func:`numbered`)."""
+    ranges = len(words.files)
+    first = np.cumsum([FREQUENT * ranges, *words.rows[:-1]])
+    return np.where(number < FREQUENT * ranges, number % ranges, np.searchsorted(first, number, side="right") - 1)
+
+
 def find_spread(files: SortedFiles, part: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The numbers of keys in any order."""
     order = np.lexsort((keys, part))
@@ -370,12 +380,14 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
 
     def write_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         word, count = summed([unpacked(x, 2) for x in rows["data"]])
-        return pd.DataFrame({"part": [key[0]], "file": [write_table(folder, word, count)], "rows": [len(word)], "total": [int(count[word != START].sum())]})
+        rank = np.zeros(len(word), np.uint64)  # from 1; 0 for words that aren't frequent
+        most = np.argsort(-count.astype(np.int64), kind="stable")[:FREQUENT]
+        rank[most] = np.arange(1, len(most) + 1)
+        return pd.DataFrame({"part": [key[0]], "file": [write_table(folder, word, count, rank)], "rows": [len(word)], "total": [int(count[word != START].sum())]})
 
     schema = "part long, file string, rows long, total long"
     written = texts.mapInArrow(count_words, "part long, data binary").groupBy("part").applyInPandas(write_words, schema).collect()
-    words, tokens = in_order(written, ranges, 1), sum(r["total"] for r in written)
-    first = np.cumsum([0, *words.rows])
+    words, tokens = in_order(written, ranges, 2), sum(r["total"] for r in written)
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, ends in portions(batches):
@@ -402,7 +414,7 @@ def train(docs: DataFrame, *, text: str = "text") -> LanguageModel:
         pair, before, *after = summed([unpacked(x, 6) for x in rows["data"]])
         ends = before > 0  # all but the two starts before a text
         statistics = sides(pair[ends] >> NUMBER_BITS, pair[ends] & NUMBER, before[ends])
-        ranged = np.searchsorted(first, statistics[0].astype(np.int64), side="right") - 1
+        ranged = number_range(words, statistics[0].astype(np.int64))
         order = np.argsort(mixed(pair))
         file = write_table(folder, mixed(pair)[order], *(x[order] for x in (before, *after)), short=True)
         return written_row(2, file, before), by_part(ranged, ranges, *statistics)

@@ -13,6 +13,7 @@ import pytest
 from sparkmeans.llm import (
     exact_dedup, language_model, licenses, packing, passage_dedup, sentencepieces, sharding, simhash, toxicity, vector_dedup,
 )
+from sparkmeans.llm.word_hashes import hash_words
 
 SCHEMA = "doc_id long, text string, source string, rank int, `shard` int"
 
@@ -314,3 +315,17 @@ def test_toxicity_sample_passes_over_what_does_not_fit(spark, monkeypatch):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
     toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     assert sorted(seen) == sorted(text.encode() for _, text, _ in rows[1:])
+
+
+def test_frequent_words_have_small_numbers(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_PER_RANGE", 150_000)
+    words = [f"rare{i}" for i in range(40_000)]
+    model = language_model.train(spark.createDataFrame([(" ".join(words),), ("the " * 500,)], "text string"))
+    hashes = np.unique(hash_words(" ".join([*words, "the"]).encode())[0])
+    number, count, (before, *_) = language_model.numbered(model.words, model.followers, hashes)
+    ranges = len(model.words.files)
+    assert ranges > 1 and len(np.unique(number)) == len(hashes) > language_model.FREQUENT * ranges
+    assert 0 <= number[count == 500][0] < ranges and number.min() >= 0
+    assert (language_model.number_range(model.words, number) == language_model.hash_range(hashes, ranges)).all()
+    assert (before[count == 1] == 1).all() and before[count == 500][0] == 2
+    language_model.delete_model(model)
