@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmeans.llm.frames import column, stored
+from sparkmeans.llm.word_ids import forget
 
 TRAINING_ROWS = 6_000
 TRAINING_BYTES = 64 << 20
@@ -132,6 +133,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
+        forget()
         each: Iterator[bytes] = (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in texts)
         local = ToxicityModel(*shared.value)
         return pa.array([local.score(ngram_slots(t)) for t in each], pa.float64())

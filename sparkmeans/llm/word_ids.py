@@ -18,17 +18,32 @@ TEXT_AT_ONCE = 4 << 20
 WORDS_REMEMBERED = 500_000
 
 
+def _worker_state() -> dict[str, Any]:
+    return vars(sys.modules.setdefault("_worker_state", ModuleType("_worker_state"))).setdefault("tables", {})
+
+
 def remembered(name: str, make: Callable[[], Any]) -> Any:
-    """What ``make`` returned when this Python worker first asked for ``name``.
+    """What ``make`` returned when this Python worker first asked for ``name``, or since it last called :func:`forget`.
 
     Spark reuses its Python workers, so tables built for one task serve the next ones too.
     """
-    state = vars(sys.modules.setdefault("_worker_state", ModuleType("_worker_state")))
+    state = _worker_state()
     if name not in state:
         state[name] = make()
     return state[name]
 
 
+def forget() -> None:
+    """Give back the memory of all remembered tables, for work that has no use for them.
+
+    Reused workers would otherwise hold them as long as the application runs.
+    """
+    state = _worker_state()
+    if state:
+        state.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def in_portions(texts: pa.Array) -> Iterator[list[str]]:
     """The texts, missing ones as empty, in lists of about ``TEXT_AT_ONCE`` bytes."""
     portion, size = [], 0
