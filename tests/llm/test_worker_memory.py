@@ -1,7 +1,7 @@
 """Reused Python workers give back what earlier work left in them."""
 
 import numpy as np
-from pyspark.sql import functions as F
+import pyarrow as pa
 
 from sparkmeans.llm import toxicity
 from sparkmeans.llm.word_ids import forget, remembered
@@ -17,17 +17,14 @@ def test_tables_are_kept_until_they_are_forgotten():
     assert len(made) == 2
 
 
-def test_scoring_frees_the_tables_of_earlier_tasks(spark):
-    @F.udf("boolean")
-    def kept_before(_):
-        new = []
-        remembered("made-up table", lambda: new.append(1))
-        return not new
-
-    # One partition and one task at a time, so that the same worker serves all three.
-    rows = spark.range(1).coalesce(1).selectExpr("id", "'made-up text' AS text")
-    rows.select(kept_before("id")).collect()
-    assert rows.select(kept_before("id")).first()[0]
+def test_scoring_frees_the_tables_of_earlier_tasks(spark, monkeypatch):
+    scorers, arrow_udf = [], toxicity.F.arrow_udf
+    monkeypatch.setattr(toxicity.F, "arrow_udf", lambda kind: lambda f: scorers.append(f) or arrow_udf(kind)(f))
     model = toxicity.fit([b"made-up text"], np.array([False]))
-    toxicity.with_toxicity(rows, model).collect()
-    assert not rows.select(kept_before("id")).first()[0]
+    toxicity.with_toxicity(spark.createDataFrame([("made-up text",)], "text string"), model)
+    made = []
+    remembered("made-up table", lambda: made.append(1))
+    assert scorers[0](pa.array(["made-up text"]))[0].as_py() < toxicity.REJECT_AT  # as a worker calls it
+    remembered("made-up table", lambda: made.append(1))
+    forget()
+    assert len(made) == 2
